@@ -1,0 +1,4 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, over the input tables
+registered as views under their own names.  Tests compare the Spark jobs with these."""
+
+ORACLE_SQL: dict[str, str] = {}
