@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parley.functions.ordering import join_null_safe
 from parley.operators.conversations import CONVO_KEY
 
 HOURS = 24
@@ -124,7 +125,7 @@ def hourly_profile(senders: DataFrame, counts: DataFrame) -> DataFrame:
     """
     hours = F.sequence(F.lit(0), F.lit(HOURS - 1))
     grid = senders.select(*CONVO_KEY, "sender_name", F.explode(hours).alias("hour"))
-    return grid.join(counts, [*CONVO_KEY, "sender_name", "hour"], "left").select(
+    return join_null_safe(grid, counts, [*CONVO_KEY, "sender_name", "hour"], "left").select(
         *CONVO_KEY,
         "sender_name",
         "hour",

@@ -13,6 +13,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from parley.functions import time as T
 from parley.operators import vader
+from parley.functions.ordering import join_null_safe
 from parley.operators.conversations import CONVO_KEY, message_order_key
 
 DOC_KEY = [*CONVO_KEY, "sender_name", "period_start"]
@@ -50,7 +51,7 @@ def period_documents(
     days = F.datediff(F.to_date("local_ts"), F.col("anchor"))
     start = F.date_add(F.col("anchor"), (F.floor(days / F.lit(period_days)) * period_days).cast("int"))
     docs = (
-        texts.join(anchors, keys)
+        join_null_safe(texts, anchors, keys)
         .groupBy(*keys, F.to_timestamp_ntz(start).alias("period_start"))
         .agg(F.array_sort(F.collect_list(F.struct("order_key", "text"))).alias("_parts"))
         .select(*DOC_KEY, F.array_join(F.transform("_parts", lambda p: p["text"]), " ").alias("text"))
