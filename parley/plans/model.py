@@ -87,11 +87,11 @@ class ChatModel:
 
     @cached_property
     def links(self) -> DataFrame:
-        return L.linked_threads(self.matches, self.overrides)
+        return cut(L.linked_threads(self.matches, self.overrides))
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return L.resolve_links(self.threads, self.links, self.t.archives)
+        return cut(L.resolve_links(self.threads, self.links, self.t.archives))
 
     @cached_property
     def thread_links(self) -> DataFrame:
@@ -108,12 +108,12 @@ class ChatModel:
 
     @cached_property
     def aliases(self) -> DataFrame:
-        return L.sender_aliases(self.members, self.thread_links)
+        return cut(L.sender_aliases(self.members, self.thread_links))
 
     # ---- conversations -------------------------------------------------------------
     @cached_property
     def unknown_labels(self) -> DataFrame:
-        return C.label_unknown_senders(self.stats, self.thread_links, self.aliases)
+        return cut(C.label_unknown_senders(self.stats, self.thread_links, self.aliases))
 
     @cached_property
     def tmap(self) -> DataFrame:
@@ -129,11 +129,11 @@ class ChatModel:
 
     @cached_property
     def merged(self) -> DataFrame:
-        return C.merge_platforms(self.thread_links, self.thread_counts, self.meta)
+        return cut(C.merge_platforms(self.thread_links, self.thread_counts, self.meta))
 
     @cached_property
     def named(self) -> DataFrame:
-        return C.fallback_title(self.convo_table, self.merged, self.t.archives)
+        return cut(C.fallback_title(self.convo_table, self.merged, self.t.archives))
 
     @cached_property
     def genders(self) -> DataFrame:

@@ -71,11 +71,13 @@ def scan_messages(export_messages: DataFrame, located: DataFrame) -> DataFrame:
     """One row per message of every readable thread file, raw fields unchanged.
 
     Files that were read twice repeat all their rows unchanged, so a row is identified by
-    (file_path, msg_seq).  The join to the file list is planned on file_path first; the
-    de-duplication then reuses that partitioning instead of shuffling again.
+    (file_path, msg_seq).  Rows are shuffled once by file_path (a file is bounded, so no
+    key is hot); the join to the file list and the de-duplication then reuse that
+    partitioning, and everything after the shuffle runs in parallel however the input
+    happens to be split.
     """
     files = located.select("file_path", "owner_id", "source", "box", "folder", "part")
-    raw = export_messages.drop("owner_id")
+    raw = export_messages.drop("owner_id").repartition("file_path")
     return (
         raw.join(files, "file_path")
         .dropDuplicates(["file_path", "msg_seq"])
