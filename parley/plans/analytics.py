@@ -82,7 +82,8 @@ def reaction_pivot(spark: SparkSession, root: str) -> DataFrame:
 def hourly_profile(spark: SparkSession, root: str) -> DataFrame:
     m = ChatModel(spark, root)
     keep = _reportable(m)
-    counts = _to_convo(A.hourly_counts(m.messages), m, True).join(keep, C.CONVO_KEY, "left_semi")
+    hours = m.activity.groupBy(*THREAD_KEY, "sender_name", "hour_of_day").agg(F.sum("n").alias("n"))
+    counts = _to_convo(hours, m, True).join(keep, C.CONVO_KEY, "left_semi")
     counts = counts.groupBy(*C.CONVO_KEY, "sender_name", F.col("hour_of_day").alias("hour")).agg(F.sum("n").alias("n"))
     senders = m.conv_stats.join(keep, C.CONVO_KEY, "left_semi").select(*C.CONVO_KEY, "sender_name")
     return A.hourly_profile(senders, counts)
@@ -118,13 +119,16 @@ def busiest_conversations_report(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_timeline(spark: SparkSession, root: str) -> DataFrame:
     m = ChatModel(spark, root)
-    weekly = _to_convo(TS.weekly_partials(m.messages), m, True).join(_reportable(m), C.CONVO_KEY, "left_semi")
+    weekly = _to_convo(TS.weekly_from_cube(m.activity), m, True).join(_reportable(m), C.CONVO_KEY, "left_semi")
     return TS.weekly_timeline(weekly)
 
 
 def _period_volume(m: ChatModel, period_days: int = 14, start=None, end=None, min_msgs: int = 100) -> DataFrame:
-    msgs = A.filter_date_range(m.messages, start, end)
-    partials = _to_convo(TS.period_partials(msgs, period_days), m, False)
+    if start is None and end is None:
+        partials = TS.periods_from_cube(m.activity, period_days)
+    else:
+        partials = TS.period_partials(A.filter_date_range(m.messages, start, end), period_days)
+    partials = _to_convo(partials, m, False)
     return TS.period_volume(partials, period_days, min_msgs)
 
 

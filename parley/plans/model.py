@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from parley.operators import conversations as C
 from parley.operators import ingest as I
 from parley.operators import linking as L
+from parley.operators import timeseries as TS
 from parley.sources import exports as X
 from parley.session import cut
 from parley.sources.tables import ExportTables
@@ -169,6 +170,15 @@ class ChatModel:
             )
         )
 
+    @cached_property
+    def activity(self) -> DataFrame:
+        """Messages and characters per (thread, raw sender, local day, local hour).
+
+        The hourly, weekly and N-day period analytics all derive from this one aggregate of
+        the message table, which is far smaller than the messages themselves.
+        """
+        return cut(TS.activity_cube(self.messages))
+
     @cached_property
     def owners(self) -> DataFrame:
         return self.t.archives.select("owner_id", "owner_name")
