@@ -402,3 +402,134 @@ UNION ALL SELECT owner_id, file_path, msg_seq, 'bad_timestamp', 1 FROM r
 UNION ALL SELECT owner_id, file_path, msg_seq, 'unknown_type', 1 FROM r
   WHERE type IS NULL OR type NOT IN ('Generic', 'Share', 'Call', 'Unsubscribe')
 """
+
+_RAW = "(SELECT DISTINCT ON (file_path, msg_seq) * FROM export_messages)"
+
+REPAIRED_TEXT_SQL = f"""
+SELECT file_path, msg_seq, sender_name AS sender_raw, {_repair("sender_name")} AS sender_name,
+       content AS content_raw, {_repair("content")} AS text
+FROM {_RAW}
+"""
+
+LOCAL_TIMES_SQL = f"""
+SELECT e.file_path, e.msg_seq, e.owner_id, timezone('UTC', make_timestamp(e.timestamp_ms * 1000)) AS ts,
+       timezone(coalesce(a.tz, 'UTC'), timezone('UTC', make_timestamp(e.timestamp_ms * 1000))) AS local_ts
+FROM {_RAW} e LEFT JOIN archives a USING (owner_id)
+"""
+
+LINK_SHEET_SQL = "SELECT DISTINCT owner_id, fb_path, fb_name, ig_path, ig_name FROM link_overrides"
+
+NORMALISED_FIELDS_SQL = PRELUDE + """
+SELECT owner_id, source, box, folder, part, msg_seq, text, type AS major_type, share.link AS share_link,
+       share.share_text AS share_text, sticker.uri AS sticker_path,
+       CAST(coalesce(len(photos), 0) AS INTEGER) AS photos, CAST(coalesce(len(videos), 0) AS INTEGER) AS videos,
+       CAST(coalesce(len(audio_files), 0) AS INTEGER) AS audio_files, CAST(coalesce(len(files), 0) AS INTEGER) AS files,
+       gifs, call_duration, coalesce(call_duration = 0, false) AS missed_call, coalesce(call_duration > 0, false) AS call,
+       CAST(coalesce(length(text), 0) AS INTEGER) AS text_len
+FROM msgs
+"""
+
+EXPLODED_REACTIONS_SQL = PRELUDE + f"""
+, r AS (
+  SELECT k.owner_id, k.source, k.box, k.folder, k.part, k.msg_seq, k.convo_id, k.sender_name, k.source AS src,
+         unnest(k.reactions) AS x, unnest(generate_series(1, len(k.reactions))) AS pos, al.alias_from, al.alias_to
+  FROM kept k LEFT JOIN aliases al USING (owner_id, convo_id)
+  WHERE len(k.reactions) > 0
+),
+named_r AS (
+  SELECT *, {_repair("x.actor")} AS actor0, {_repair("x.reaction")} AS reaction0 FROM r WHERE x.actor IS NOT NULL
+),
+last AS (
+  SELECT *, row_number() OVER (PARTITION BY owner_id, source, box, folder, part, msg_seq, actor0 ORDER BY pos DESC) AS rn
+  FROM named_r
+)
+SELECT owner_id, source, box, folder, part, msg_seq, convo_id, sender_name,
+       CASE WHEN src = 'Instagram' AND actor0 = alias_from THEN alias_to ELSE actor0 END AS actor, reaction0 AS reaction
+FROM last WHERE rn = 1
+"""
+
+REACTION_COUNTS_SQL = f"""
+WITH e AS ({EXPLODED_REACTIONS_SQL})
+SELECT owner_id, convo_id, sender_name, actor, count(*) AS n_reacted FROM e GROUP BY ALL
+"""
+
+_DOCS = """
+, elig AS (SELECT owner_id, convo_id FROM named WHERE list_contains(speakers, owner_name) AND msg_count >= 100),
+tx AS (
+  SELECT k.* FROM kept k
+  WHERE (k.owner_id, k.convo_id) IN (SELECT (owner_id, convo_id) FROM elig)
+    AND k.text IS NOT NULL AND k.text <> '' AND k.local_ts IS NOT NULL
+),
+anchor AS (
+  SELECT owner_id, convo_id, sender_name, CAST(arg_min(local_ts, msg_order) AS DATE) AS a FROM tx GROUP BY ALL
+),
+periods AS (
+  SELECT tx.*, CAST(an.a + CAST(floor((CAST(tx.local_ts AS DATE) - an.a) / 7) * 7 AS INTEGER) AS TIMESTAMP) AS period_start
+  FROM tx JOIN anchor an ON an.owner_id = tx.owner_id AND an.convo_id = tx.convo_id
+    AND an.sender_name IS NOT DISTINCT FROM tx.sender_name
+),
+docs AS (
+  SELECT * FROM (
+    SELECT owner_id, convo_id, sender_name, period_start, string_agg(text, ' ' ORDER BY msg_order) AS text
+    FROM periods GROUP BY ALL
+  ) WHERE length(text) >= 500
+),
+marked AS (
+  SELECT d.*, coalesce(d.sender_name = a.owner_name, false) AS is_owner FROM docs d JOIN archives a USING (owner_id)
+),
+gated AS (
+  SELECT m.*, o.k < 5 AS exclude_convo FROM marked m
+  JOIN (SELECT owner_id, convo_id, count(*) FILTER (WHERE is_owner) AS k FROM marked GROUP BY ALL) o USING (owner_id, convo_id)
+  WHERE o.k > 0 AND (m.is_owner OR o.k >= 5)
+)
+"""
+
+PERIOD_DOCUMENTS_SQL = PRELUDE + _DOCS + """
+SELECT owner_id, convo_id, sender_name, period_start, text, CAST(length(text) AS INTEGER) AS text_len FROM docs
+"""
+
+SENTIMENT_ELIGIBILITY_SQL = PRELUDE + _DOCS + """
+SELECT owner_id, convo_id, sender_name, period_start, CAST(length(text) AS INTEGER) AS text_len, is_owner, exclude_convo
+FROM gated
+"""
+
+SPLIT_OWNER_OTHERS_SQL = PRELUDE + _DOCS + """
+SELECT g.owner_id, g.convo_id, g.sender_name, g.period_start, CASE WHEN g.sender_name = a.owner_name THEN 'owner' ELSE 'others' END AS side
+FROM gated g JOIN archives a USING (owner_id) JOIN ct USING (owner_id, convo_id)
+WHERE NOT ct.is_group AND NOT g.exclude_convo
+"""
+
+RANK_BY_CHAR_RATIO_SQL = f"""
+WITH r AS ({CHAR_RATIOS_SQL})
+SELECT * FROM (
+  SELECT owner_id, CAST(row_number() OVER (PARTITION BY owner_id ORDER BY ratio DESC, convo_id) AS INTEGER) AS rank,
+         convo_id, convo_name, ratio
+  FROM r WHERE ratio IS NOT NULL
+) WHERE rank <= 100
+"""
+
+CHAR_RATIO_EXTREMES_SQL = f"""
+WITH r AS ({CHAR_RATIOS_SQL}),
+k AS (
+  SELECT owner_id, CAST(row_number() OVER (PARTITION BY owner_id ORDER BY ratio, convo_id) AS INTEGER) AS rank,
+         count(*) OVER (PARTITION BY owner_id) AS total, convo_id, convo_name, ratio
+  FROM r WHERE ratio IS NOT NULL
+)
+SELECT owner_id, rank, convo_id, convo_name, ratio FROM k WHERE rank <= 20 OR rank > total - 20
+"""
+
+INTERPOLATED_FRAMES_SQL = PRELUDE + _period_volume(30) + """
+, ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY owner_id, period_end ORDER BY chars DESC, convo_id) AS DOUBLE) AS rank FROM matrix
+),
+nxt AS (
+  SELECT *, lead(period_end) OVER w AS q, lead(chars) OVER w AS c1, lead(rank) OVER w AS r1
+  FROM ranked WINDOW w AS (PARTITION BY owner_id, convo_id ORDER BY period_end)
+),
+steps AS (SELECT nxt.*, unnest(generate_series(0, CASE WHEN q IS NULL THEN 0 ELSE 9 END)) AS step FROM nxt)
+SELECT owner_id, convo_id, period_end, CAST(step AS INTEGER) AS step,
+       CASE WHEN q IS NULL THEN period_end ELSE period_end + (q - period_end) * step / 10 END AS frame_time,
+       CASE WHEN q IS NULL THEN CAST(chars AS DOUBLE) ELSE chars + (c1 - chars) * step / 10.0 END AS chars,
+       CASE WHEN q IS NULL THEN rank ELSE rank + (r1 - rank) * step / 10.0 END AS rank
+FROM steps
+"""

@@ -40,6 +40,18 @@ PAIRS = {
     "period_concentration": (analytics.period_concentration, R.PERIOD_CONCENTRATION_SQL),
     "filter_conversations": (analytics.filter_conversations, R.FILTERED_CONVERSATIONS_SQL),
     "validate_exports": (core.validate_exports, R.EXPORT_DEFECTS_SQL),
+    "repair_encoding": (core.repair_encoding_job, R.REPAIRED_TEXT_SQL),
+    "localise_time": (core.localise_time, R.LOCAL_TIMES_SQL),
+    "scan_link_overrides": (core.scan_link_overrides, R.LINK_SHEET_SQL),
+    "normalise_fields": (core.normalise_fields, R.NORMALISED_FIELDS_SQL),
+    "explode_reactions": (analytics.explode_reactions, R.EXPLODED_REACTIONS_SQL),
+    "reaction_summary": (analytics.reaction_summary, R.REACTION_COUNTS_SQL),
+    "period_documents": (analytics.period_documents, R.PERIOD_DOCUMENTS_SQL),
+    "sentiment_eligibility": (analytics.sentiment_eligibility, R.SENTIMENT_ELIGIBILITY_SQL),
+    "split_owner_others": (analytics.split_owner_others, R.SPLIT_OWNER_OTHERS_SQL),
+    "rank_by_char_ratio": (analytics.rank_by_char_ratio, R.RANK_BY_CHAR_RATIO_SQL),
+    "char_ratio_extremes": (analytics.char_ratio_extremes, R.CHAR_RATIO_EXTREMES_SQL),
+    "interpolate_periods": (analytics.interpolate_periods, R.INTERPOLATED_FRAMES_SQL),
 }
 
 
