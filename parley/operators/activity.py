@@ -110,13 +110,6 @@ def reaction_map(reactions: DataFrame) -> DataFrame:
     )
 
 
-def hourly_counts(messages: DataFrame) -> DataFrame:
-    """Message counts per thread, raw sender and local hour: the partial for hourly_profile."""
-    return messages.where(F.col("hour_of_day").isNotNull()).groupBy(
-        "owner_id", "source", "box", "folder", "sender_name", "hour_of_day"
-    ).agg(F.count(F.lit(1)).alias("n"))
-
-
 def hourly_profile(senders: DataFrame, counts: DataFrame) -> DataFrame:
     """Exactly 24 rows per (conversation, sender): messages per local hour, zeros included.
 

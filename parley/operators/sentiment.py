@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from parley.functions import time as T
 from parley.operators import vader
 from parley.functions.ordering import join_null_safe
 from parley.operators.conversations import CONVO_KEY, message_order_key

@@ -21,7 +21,7 @@ from parley.plans.model import ChatModel
 from parley.sources.exports import THREAD_KEY
 
 
-def _to_convo(partials: DataFrame, m: ChatModel, sender: bool) -> DataFrame:
+def to_conversations(partials: DataFrame, m: ChatModel, sender: bool) -> DataFrame:
     """Attach convo_id (and the final sender name) to per-thread partials of kept conversations."""
     t = partials.join(m.tmap, THREAD_KEY)
     if sender:
@@ -83,7 +83,7 @@ def hourly_profile(spark: SparkSession, root: str) -> DataFrame:
     m = ChatModel(spark, root)
     keep = _reportable(m)
     hours = m.activity.groupBy(*THREAD_KEY, "sender_name", "hour_of_day").agg(F.sum("n").alias("n"))
-    counts = _to_convo(hours, m, True).join(keep, C.CONVO_KEY, "left_semi")
+    counts = to_conversations(hours, m, True).join(keep, C.CONVO_KEY, "left_semi")
     counts = counts.groupBy(*C.CONVO_KEY, "sender_name", F.col("hour_of_day").alias("hour")).agg(F.sum("n").alias("n"))
     senders = m.conv_stats.join(keep, C.CONVO_KEY, "left_semi").select(*C.CONVO_KEY, "sender_name")
     return A.hourly_profile(senders, counts)
@@ -119,7 +119,7 @@ def busiest_conversations_report(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_timeline(spark: SparkSession, root: str) -> DataFrame:
     m = ChatModel(spark, root)
-    weekly = _to_convo(TS.weekly_from_cube(m.activity), m, True).join(_reportable(m), C.CONVO_KEY, "left_semi")
+    weekly = to_conversations(TS.weekly_from_cube(m.activity), m, True).join(_reportable(m), C.CONVO_KEY, "left_semi")
     return TS.weekly_timeline(weekly)
 
 
@@ -128,7 +128,7 @@ def _period_volume(m: ChatModel, period_days: int = 14, start=None, end=None, mi
         partials = TS.periods_from_cube(m.activity, period_days)
     else:
         partials = TS.period_partials(A.filter_date_range(m.messages, start, end), period_days)
-    partials = _to_convo(partials, m, False)
+    partials = to_conversations(partials, m, False)
     return TS.period_volume(partials, period_days, min_msgs)
 
 

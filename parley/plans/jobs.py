@@ -42,10 +42,16 @@ def default_out(spark: SparkSession, job: str, root: str, **params) -> str:
     return f"{work_dir(spark).rstrip('/')}/parley-out/{job}/{key}"
 
 
-def _write(df: DataFrame, path: str, *partition_by: str, sort: list[str] | None = None) -> None:
+def _write(df: DataFrame, path: str, *partition_by: str, sort: list[str] | None = None,
+           spread: list[str] | None = None) -> None:
+    """Overwrite ``path``; with ``partition_by`` one folder per value.
+
+    Rows are shuffled by the folder columns plus ``spread``, so one owner holding a large
+    share of the rows is written by many tasks rather than one.
+    """
     w = df
     if partition_by:
-        w = w.repartition(*partition_by)
+        w = w.repartition(*partition_by, *(spread or []))
     if sort:
         w = w.sortWithinPartitions(*sort)
     writer = w.write.mode("overwrite")
@@ -215,5 +221,5 @@ def volume_race_frames(spark: SparkSession, root: str, top_n: int = 8, steps: in
     """Racing-bar frames per owner, written partitioned by owner."""
     out = out or default_out(spark, "race", root, top_n=top_n, steps=steps, period_days=period_days)
     frames = AN.volume_race_frames(spark, root, top_n, steps, period_days)
-    _write(frames, f"{out}/frames", "owner_id", sort=["owner_id", "frame_time", "rank"])
+    _write(frames, f"{out}/frames", "owner_id", sort=["owner_id", "frame_time", "rank"], spread=["convo_id"])
     return spark.read.parquet(f"{out}/frames").select("owner_id", "frame_time", "convo_id", "label", "chars", "rank")

@@ -20,7 +20,7 @@ from parley.functions.text import repair_encoding, text_length
 from parley.operators import ingest as I
 from parley.operators import timeseries as TS
 from parley.plans import jobs
-from parley.plans.analytics import _to_convo
+from parley.plans.analytics import to_conversations
 from parley.plans.model import ChatModel
 from parley.sources import exports as X
 
@@ -135,4 +135,4 @@ def volume_from_partials(m: ChatModel, out: str, period_days: int = 14, min_msgs
     latest = stored.groupBy(*X.THREAD_KEY, "k").agg(
         F.max_by(F.struct("n", "chars"), "version").alias("v")
     ).select(*X.THREAD_KEY, "k", "v.n", "v.chars")
-    return TS.period_volume(_to_convo(latest, m, False), period_days, min_msgs)
+    return TS.period_volume(to_conversations(latest, m, False), period_days, min_msgs)
