@@ -34,9 +34,21 @@ def message_order_key() -> Column:
     )
 
 
-def thread_sender_stats(messages: DataFrame) -> DataFrame:
-    """Partial aggregate per (thread, raw sender) of every measure the analytics need."""
-    return messages.groupBy(*THREAD_KEY, "sender_name").agg(
+_SUMMED = (
+    "msg_count", "links", "stickers", "gif_msgs", "chars", "photos", "videos", "files", "audio_files",
+    "calls", "missed_calls", "call_seconds",
+)
+
+
+def thread_sender_cube(messages: DataFrame) -> DataFrame:
+    """The one aggregate of the message table: every measure per (thread, raw sender, local day, hour).
+
+    Rows without a local time form their own (null day, null hour) group, so totals stay
+    complete.  Per-sender totals, hourly, weekly and period volumes are all roll-ups of it.
+    """
+    return messages.groupBy(
+        *THREAD_KEY, "sender_name", F.to_date("local_ts").alias("day"), F.col("hour_of_day")
+    ).agg(
         F.count(F.lit(1)).alias("msg_count"),
         F.min(message_order_key()).alias("first_key"),
         F.min("ts").alias("first_ts"),
@@ -54,6 +66,15 @@ def thread_sender_stats(messages: DataFrame) -> DataFrame:
     )
 
 
+def thread_sender_stats(cube: DataFrame) -> DataFrame:
+    """Per (thread, raw sender) totals, rolled up from the cube."""
+    return cube.groupBy(*THREAD_KEY, "sender_name").agg(
+        *[F.sum(c).alias(c) for c in _SUMMED],
+        F.min("first_key").alias("first_key"),
+        F.min("first_ts").alias("first_ts"),
+    )
+
+
 def reconciled_name(name: Column) -> Column:
     """Instagram alias replaced by the Facebook name, where the conversation has one."""
     return F.when(F.col("alias_from").isNotNull() & (name == F.col("alias_from")), F.col("alias_to")).otherwise(name)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from parley.operators import conversations as C
 from parley.operators import ingest as I
 from parley.operators import linking as L
-from parley.operators import timeseries as TS
 from parley.sources import exports as X
 from parley.session import cut
 from parley.sources.tables import ExportTables
@@ -30,10 +29,10 @@ class ChatModel:
     ``ChatModel.forget(spark, root)`` after the input tables change.
     """
 
-    _models: dict[tuple[int, str], "ChatModel"] = {}
+    _models: dict[tuple[str, str], "ChatModel"] = {}
 
     def __new__(cls, spark: SparkSession, root: str):
-        key = (id(spark.sparkContext._jsc), root)
+        key = (spark.sparkContext.applicationId, root)
         model = cls._models.get(key)
         if model is None:
             model = super().__new__(cls)
@@ -52,7 +51,7 @@ class ChatModel:
 
     @classmethod
     def forget(cls, spark: SparkSession, root: str) -> None:
-        cls._models.pop((id(spark.sparkContext._jsc), root), None)
+        cls._models.pop((spark.sparkContext.applicationId, root), None)
 
     # ---- sources -------------------------------------------------------------------
     @cached_property
@@ -98,9 +97,14 @@ class ChatModel:
     def thread_links(self) -> DataFrame:
         return cut(L.link_threads(self.threads, self.resolved))
 
+    @cached_property
+    def cube(self) -> DataFrame:
+        """Every measure per (thread, raw sender, local day, hour): the one pass over messages."""
+        return cut(C.thread_sender_cube(self.messages))
+
     @cached_property
     def stats(self) -> DataFrame:
-        return cut(C.thread_sender_stats(self.messages))
+        return cut(C.thread_sender_stats(self.cube))
 
     @cached_property
     def members(self) -> DataFrame:
@@ -172,12 +176,10 @@ class ChatModel:
 
     @cached_property
     def activity(self) -> DataFrame:
-        """Messages and characters per (thread, raw sender, local day, local hour).
-
-        The hourly, weekly and N-day period analytics all derive from this one aggregate of
-        the message table, which is far smaller than the messages themselves.
-        """
-        return cut(TS.activity_cube(self.messages))
+        """Messages (``n``) and characters per (thread, raw sender, local day, hour), rows with a local time."""
+        return self.cube.where(F.col("day").isNotNull()).select(
+            *X.THREAD_KEY, "sender_name", "day", "hour_of_day", F.col("msg_count").alias("n"), "chars"
+        )
 
     @cached_property
     def owners(self) -> DataFrame:
