@@ -2,11 +2,11 @@
 per-conversation report folders.
 
 Outputs go under an ``out`` folder; by default a folder inside the session's shared work
-folder (``spark.checkpoint.dir``) keyed by the input folder and parameters.  Writes use
-Spark's overwrite modes, so a rerun after a stop replaces partial output instead of
-adding to it.  ``refresh_tables`` writes each rebuild into a new run folder and records it
-in an append-only manifest only after every table is complete, so a stopped run is never
-taken for a finished one.
+folder (``spark.checkpoint.dir``) keyed by the input folder and parameters.  Every run
+writes a new folder ``<out>/runs/<run>/`` and nothing is ever deleted: only after all of a
+run's tables are written is the run recorded in the append-only ``<out>/manifest``, and
+readers take the latest recorded run.  A rerun after a stop therefore replaces the partial
+output (which no reader ever sees) instead of adding to it, and never duplicates rows.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def default_out(spark: SparkSession, job: str, root: str, **params) -> str:
 
 def _write(df: DataFrame, path: str, *partition_by: str, sort: list[str] | None = None,
            spread: list[str] | None = None) -> None:
-    """Overwrite ``path``; with ``partition_by`` one folder per value.
+    """Write ``df`` to the new folder ``path``; with ``partition_by`` one sub-folder per value.
 
     Rows are shuffled by the folder columns plus ``spread``, so one owner holding a large
     share of the rows is written by many tasks rather than one.
@@ -54,42 +54,79 @@ def _write(df: DataFrame, path: str, *partition_by: str, sort: list[str] | None
         w = w.repartition(*partition_by, *(spread or []))
     if sort:
         w = w.sortWithinPartitions(*sort)
-    writer = w.write.mode("overwrite")
+    writer = w.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def _write_dynamic(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Overwrite only the partitions present in ``df`` (earlier output of other partitions stays)."""
-    spark = df.sparkSession
-    old = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+def new_run() -> str:
+    return time.strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8]
+
+
+def publish(spark: SparkSession, out: str, run: str, tables, params: dict | None = None) -> None:
+    """Record a finished run's tables in the append-only manifest."""
+    text = json.dumps(params or {}, sort_keys=True)
+    rows = [(run, t, text, time.time()) for t in sorted(tables)]
+    spark.createDataFrame(rows, "run string, table string, params string, written double").coalesce(1).write.mode(
+        "append"
+    ).parquet(f"{out}/manifest")
+
+
+def _manifest(spark: SparkSession, out: str) -> list[dict]:
     try:
-        df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", old)
+        return [r.asDict() for r in spark.read.parquet(f"{out}/manifest").collect()]
+    except AnalysisException:
+        return []
+
+
+def latest_run(spark: SparkSession, out: str, needed) -> str | None:
+    """The latest recorded run of ``out`` that holds every table in ``needed``, or None."""
+    runs: dict[str, set] = {}
+    for e in _manifest(spark, out):
+        runs.setdefault(e["run"], set()).add(e["table"])
+    complete = sorted(r for r, tables in runs.items() if set(needed) <= tables)
+    return complete[-1] if complete else None
+
+
+def read_latest(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """The table as written by the latest recorded run of ``out``."""
+    run = latest_run(spark, out, [table])
+    if run is None:
+        raise FileNotFoundError(f"no finished run of {table} under {out}")
+    return spark.read.parquet(f"{out}/runs/{run}/{table}")
+
+
+def _run_job(spark: SparkSession, out: str, tables: dict, params: dict | None = None) -> str:
+    """Write each (name -> writer(path)) into a new run folder, then publish the run."""
+    run = new_run()
+    for name, write in tables.items():
+        write(f"{out}/runs/{run}/{name}")
+    publish(spark, out, run, tables, params)
+    return run
 
 
 # ---- ingest -----------------------------------------------------------------------------
 
-def write_ingest(m: ChatModel, out: str) -> None:
-    """Write the messages, reactions and threads tables under ``out``."""
-    report("archives with no readable export root", X.archives_without_root(m.t.archives))
+def _ingest_writers(m: ChatModel) -> dict:
     msgs = I.thread_sequence(m.messages).select(*I.MESSAGE_COLUMNS, "seq_in_thread")
-    _write(msgs, f"{out}/messages", sort=[*X.THREAD_KEY, "seq_in_thread"])
     reactions = msgs.where(F.col("reactions").isNotNull()).select(
         *I.MESSAGE_KEY, "sender_name", F.explode("reactions").alias("r")
     ).select(*I.MESSAGE_KEY, "sender_name", "r.actor", "r.reaction")
-    _write(reactions, f"{out}/reactions")
-    _write(m.meta.join(m.threads, X.THREAD_KEY), f"{out}/threads")
+    return {
+        "messages": lambda p: _write(msgs, p, sort=[*X.THREAD_KEY, "seq_in_thread"]),
+        "reactions": lambda p: _write(reactions, p),
+        "threads": lambda p: _write(m.meta.join(m.threads, X.THREAD_KEY), p),
+    }
 
 
 def ingest_exports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Whole ingest job; returns the written message table."""
+    """Whole ingest job: write the messages, reactions and threads tables; return the messages."""
     out = out or default_out(spark, "ingest", root)
-    write_ingest(ChatModel(spark, root), out)
-    return spark.read.parquet(f"{out}/messages")
+    m = ChatModel(spark, root)
+    report("archives with no readable export root", X.archives_without_root(m.t.archives))
+    _run_job(spark, out, _ingest_writers(m))
+    return read_latest(spark, out, "messages")
 
 
 def link_threads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -97,35 +134,32 @@ def link_threads(spark: SparkSession, root: str, out: str | None = None) -> Data
     out = out or default_out(spark, "links", root)
     m = ChatModel(spark, root)
     report("rejected or dangling links", L.link_problems(m.threads, m.links))
-    _write(m.thread_links, f"{out}/thread_links")
-    return spark.read.parquet(f"{out}/thread_links")
+    _run_job(spark, out, {"thread_links": lambda p: _write(m.thread_links, p)})
+    return read_latest(spark, out, "thread_links")
 
 
 def validate_exports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Defect list of the raw exports, written as a quarantine table."""
     out = out or default_out(spark, "quarantine", root)
     t = ChatModel(spark, root).t
-    _write(I.validate_exports(t.archives, t.thread_files, t.export_messages), f"{out}/defects")
-    return spark.read.parquet(f"{out}/defects")
+    defects = I.validate_exports(t.archives, t.thread_files, t.export_messages)
+    _run_job(spark, out, {"defects": lambda p: _write(defects, p)})
+    return read_latest(spark, out, "defects")
 
 
 # ---- conversations ----------------------------------------------------------------------
 
-def write_conversations(m: ChatModel, out: str) -> None:
-    _write(m.conversations, f"{out}/conversations")
-    rewritten = m.conv_messages.select(
-        *C.CONVO_KEY, *[c for c in I.MESSAGE_COLUMNS if c != "owner_id"]
-    )
-    _write(rewritten, f"{out}/convo_messages", sort=[*C.CONVO_KEY, "timestamp_ms"])
-
-
 def build_conversations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Link threads, then write the conversation table and the messages with convo_id and final senders."""
     out = out or default_out(spark, "conversations", root)
     m = ChatModel(spark, root)
-    _write(m.thread_links, f"{out}/thread_links")
-    write_conversations(m, out)
-    return spark.read.parquet(f"{out}/conversations")
+    rewritten = m.conv_messages.select(*C.CONVO_KEY, *[c for c in I.MESSAGE_COLUMNS if c != "owner_id"])
+    _run_job(spark, out, {
+        "thread_links": lambda p: _write(m.thread_links, p),
+        "conversations": lambda p: _write(m.conversations, p),
+        "convo_messages": lambda p: _write(rewritten, p, sort=[*C.CONVO_KEY, "timestamp_ms"]),
+    })
+    return read_latest(spark, out, "conversations")
 
 
 # ---- refresh ----------------------------------------------------------------------------
@@ -134,13 +168,6 @@ def _params_key(params: dict) -> str:
     return hashlib.sha256(json.dumps(params, sort_keys=True).encode()).hexdigest()[:12]
 
 
-def _manifest(spark: SparkSession, out: str) -> list[dict]:
-    try:
-        return [r.asDict() for r in spark.read.parquet(f"{out}/manifest").collect()]
-    except AnalysisException:
-        return []
-
-
 def refresh_tables(spark: SparkSession, root: str, refresh: bool = False, out: str | None = None, **affect_params) -> DataFrame:
     """Reuse the stored message, conversation and affect tables when complete; rebuild otherwise.
 
@@ -149,22 +176,14 @@ def refresh_tables(spark: SparkSession, root: str, refresh: bool = False, out: s
     params = {**AFFECT_DEFAULTS, **affect_params}
     pkey = _params_key(params)
     out = out or default_out(spark, "store", root)
-    needed = {"messages", "reactions", "threads", "conversations", f"affect/{pkey}"}
-    runs: dict[str, set] = {}
-    for e in _manifest(spark, out):
-        runs.setdefault(e["run"], set()).add(e["table"])
-    complete = sorted(r for r, tables in runs.items() if needed <= tables)
-    if complete and not refresh:
-        run = complete[-1]
-    else:
-        run = time.strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8]
-        base = f"{out}/runs/{run}"
+    needed = ["messages", "reactions", "threads", "conversations", f"affect/{pkey}"]
+    run = None if refresh else latest_run(spark, out, needed)
+    if run is None:
         m = ChatModel(spark, root)
-        write_ingest(m, base)
-        _write(m.conversations, f"{base}/conversations")
-        _write(AN.affect_table(m, **params), f"{base}/affect/{pkey}")
-        entries = [(run, t, json.dumps(params, sort_keys=True)) for t in sorted(needed)]
-        spark.createDataFrame(entries, "run string, table string, params string").coalesce(1).write.mode("append").parquet(f"{out}/manifest")
+        writers = _ingest_writers(m)
+        writers["conversations"] = lambda p: _write(m.conversations, p)
+        writers[f"affect/{pkey}"] = lambda p: _write(AN.affect_table(m, **params), p)
+        run = _run_job(spark, out, writers, params)
     convos = spark.read.parquet(f"{out}/runs/{run}/conversations")
     return convos.select(*C.CONVO_KEY, "convo_name", "msg_count", "is_group")
 
@@ -201,18 +220,20 @@ def write_conversation_reports(spark: SparkSession, root: str, out: str | None =
     weekly = AN.weekly_timeline(spark, root).join(names, C.CONVO_KEY)
     speakers = A.speaker_summary(m.conv_stats).join(keep, C.CONVO_KEY, "left_semi").join(names, C.CONVO_KEY)
     parts = ["owner_id", "cleaned_name"]
-    _write_dynamic(hourly, f"{out}/hourly", parts)
-    _write_dynamic(weekly, f"{out}/weekly", parts)
-    _write_dynamic(speakers, f"{out}/speakers", parts)
-    return spark.read.parquet(f"{out}/hourly").select(*C.CONVO_KEY, "cleaned_name", "sender_name", "hour", "msg_count")
+    _run_job(spark, out, {
+        "hourly": lambda p: _write(hourly, p, *parts),
+        "weekly": lambda p: _write(weekly, p, *parts),
+        "speakers": lambda p: _write(speakers, p, *parts),
+    })
+    return read_latest(spark, out, "hourly").select(*C.CONVO_KEY, "cleaned_name", "sender_name", "hour", "msg_count")
 
 
 def sentiment_distribution_report(spark: SparkSession, root: str, fields=("pos", "neg", "compound"), out: str | None = None) -> DataFrame:
     """Density curves of every comparable conversation, written under one folder per owner and cleaned name."""
     out = out or default_out(spark, "distribution", root, fields=list(fields))
     curves = AN.sentiment_distribution(spark, root, fields)
-    _write_dynamic(curves, f"{out}/curves", ["owner_id", "cleaned_name"])
-    return spark.read.parquet(f"{out}/curves").select(
+    _run_job(spark, out, {"curves": lambda p: _write(curves, p, "owner_id", "cleaned_name")})
+    return read_latest(spark, out, "curves").select(
         *C.CONVO_KEY, "cleaned_name", "side", "cohort", "field", "point", "x", "density"
     )
 
@@ -221,5 +242,7 @@ def volume_race_frames(spark: SparkSession, root: str, top_n: int = 8, steps: in
     """Racing-bar frames per owner, written partitioned by owner."""
     out = out or default_out(spark, "race", root, top_n=top_n, steps=steps, period_days=period_days)
     frames = AN.volume_race_frames(spark, root, top_n, steps, period_days)
-    _write(frames, f"{out}/frames", "owner_id", sort=["owner_id", "frame_time", "rank"], spread=["convo_id"])
-    return spark.read.parquet(f"{out}/frames").select("owner_id", "frame_time", "convo_id", "label", "chars", "rank")
+    _run_job(spark, out, {
+        "frames": lambda p: _write(frames, p, "owner_id", sort=["owner_id", "frame_time", "rank"], spread=["convo_id"])
+    })
+    return read_latest(spark, out, "frames").select("owner_id", "frame_time", "convo_id", "label", "chars", "rank")

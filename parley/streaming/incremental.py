@@ -4,15 +4,20 @@ Export rows arrive as files in any order and batching; a file may arrive twice a
 timestamps may arrive after new ones.  Rows are de-duplicated on (file_path, msg_seq) by
 streaming state, so no watermark is used: a late row of any age is still accepted (at
 scale, run with the RocksDB state store so the key state lives on disk).  Each micro-batch
-is cleaned with the same operators as the batch ingest and written into its own
-``batch=<id>`` folder with overwrite, so a batch replayed after a restart replaces its own
-output instead of adding rows; the checkpoint records progress and state.
+is cleaned with the same operators as the batch ingest and written into a new folder
+``batch=<id>/attempt=<uuid>``; the attempt is then appended to a commit log.  Readers keep
+one committed attempt per batch, so a batch replayed after a restart (which yields the same
+rows) is never counted twice and an attempt cut short is never read.  Nothing is deleted.
+The checkpoint records progress and de-duplication state.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from parley import schemas
 from parley.functions import time as T
@@ -43,6 +48,20 @@ def table_glob(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}*.parquet"
 
 
+def _commit(spark: SparkSession, out: str, batch_id: int, attempt: str) -> None:
+    spark.createDataFrame([(batch_id, attempt)], "batch long, attempt string").write.mode("append").parquet(f"{out}/commits")
+
+
+def _committed(spark: SparkSession, out: str, data: DataFrame) -> DataFrame:
+    """Rows of one committed attempt per batch (attempts of a batch hold the same rows)."""
+    try:
+        commits = spark.read.schema("batch long, attempt string").parquet(f"{out}/commits")
+    except AnalysisException:
+        return data.limit(0)
+    chosen = commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return data.join(chosen, ["batch", "attempt"], "left_semi")
+
+
 def _clean_batch(batch: DataFrame, located: DataFrame, archives: DataFrame) -> DataFrame:
     scanned = X.scan_messages(batch, located)
     return I.clean_messages(scanned, archives)
@@ -62,8 +81,10 @@ def incremental_ingest(
     rows = arriving_rows(spark, source or table_glob(root, "export_messages"), files_per_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        attempt = uuid.uuid4().hex
         clean = _clean_batch(batch, located, archives).select(*STREAM_COLUMNS)
-        clean.write.mode("overwrite").parquet(f"{out}/messages/batch={batch_id}")
+        clean.write.mode("errorifexists").parquet(f"{out}/messages/batch={batch_id}/attempt={attempt}")
+        _commit(spark, out, batch_id, attempt)
 
     query = (
         rows.dropDuplicates(["file_path", "msg_seq"])
@@ -77,12 +98,13 @@ def incremental_ingest(
 
 
 def stored_messages(spark: SparkSession, out: str) -> DataFrame:
+    """The message table as written by the committed micro-batches under ``out``."""
     msgs = spark.read.schema(
         "owner_id bigint, source string, box string, folder string, part int, msg_seq int, sender_name string, "
         "timestamp_ms bigint, local_ts timestamp_ntz, text string, text_len int, major_type string, call boolean, "
-        "missed_call boolean, batch bigint"
+        "missed_call boolean, batch bigint, attempt string"
     ).parquet(f"{out}/messages")
-    return msgs.select(*STREAM_COLUMNS)
+    return _committed(spark, out, msgs).select(*STREAM_COLUMNS)
 
 
 def streaming_period_volume(
@@ -115,7 +137,10 @@ def streaming_period_volume(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("version", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/partials/batch={batch_id}")
+        attempt = uuid.uuid4().hex
+        path = f"{out}/partials/batch={batch_id}/attempt={attempt}"
+        batch.withColumn("version", F.lit(batch_id)).write.mode("errorifexists").parquet(path)
+        _commit(spark, out, batch_id, attempt)
 
     query = (
         partial.writeStream.outputMode("update")
@@ -130,9 +155,10 @@ def streaming_period_volume(
 
 def volume_from_partials(m: ChatModel, out: str, period_days: int = 14, min_msgs: int = 100) -> DataFrame:
     stored = m.spark.read.schema(
-        "owner_id bigint, source string, box string, folder string, k bigint, n bigint, chars bigint, version bigint, batch bigint"
+        "owner_id bigint, source string, box string, folder string, k bigint, n bigint, chars bigint, version bigint, "
+        "batch bigint, attempt string"
     ).parquet(f"{out}/partials")
-    latest = stored.groupBy(*X.THREAD_KEY, "k").agg(
+    latest = _committed(m.spark, out, stored).groupBy(*X.THREAD_KEY, "k").agg(
         F.max_by(F.struct("n", "chars"), "version").alias("v")
     ).select(*X.THREAD_KEY, "k", "v.n", "v.chars")
     return TS.period_volume(to_conversations(latest, m, False), period_days, min_msgs)

@@ -38,12 +38,15 @@ def test_reports_are_written_per_owner_and_name(spark, scratch):
     root = data_dir("sf0.001")
     n = jobs.write_conversation_reports(spark, root, out=scratch).count()
     assert n % 24 == 0 and n > 0
+    first = jobs.latest_run(spark, scratch, ["hourly", "weekly", "speakers"])
     for table in ("hourly", "weekly", "speakers"):
-        owners = [d for d in os.listdir(f"{scratch}/{table}") if d.startswith("owner_id=")]
+        base = f"{scratch}/runs/{first}/{table}"
+        owners = [d for d in os.listdir(base) if d.startswith("owner_id=")]
         assert owners
-        assert any(d.startswith("cleaned_name=") for d in os.listdir(f"{scratch}/{table}/{owners[0]}"))
+        assert any(d.startswith("cleaned_name=") for d in os.listdir(f"{base}/{owners[0]}"))
     again = jobs.write_conversation_reports(spark, root, out=scratch)
     assert again.count() == n
+    assert jobs.latest_run(spark, scratch, ["hourly"]) != first
 
 
 def test_stream_ingest_equals_batch_with_repeats_and_late_rows(spark, scratch):
@@ -100,3 +103,13 @@ def test_zip_reader_skips_twins_and_reports_corrupt(spark, scratch):
     assert [(r.msg_seq, r.sender_name, r.content) for r in rows] == [(0, "A", "hi"), (1, "B", "ZoÃ«")]
     assert rows[0].file_path.endswith("u1-facebook/your_facebook_activity/messages/inbox/bob_1/message_1.json")
     assert [r.zip_path.endswith("broken.zip") for r in problems.collect()] == [True]
+
+
+def test_stream_ignores_an_uncommitted_attempt(spark, scratch):
+    root = data_dir("sf0.001")
+    out = f"{scratch}/out"
+    done = incremental.incremental_ingest(spark, root, out=out)
+    n = done.count()
+    # A batch whose output was written but whose commit never happened (a stop mid-batch).
+    done.limit(5).write.parquet(f"{out}/messages/batch=999/attempt=cut-short")
+    assert incremental.stored_messages(spark, out).count() == n
