@@ -213,13 +213,14 @@ def fallback_title(convos: DataFrame, merged: DataFrame, archives: DataFrame) ->
 def name_gender(named: DataFrame, name_scores: DataFrame) -> DataFrame:
     """pgf of the lower-cased name, else of its first word; and a three-way label.
 
-    The score table has a fixed size, so it is broadcast to the conversation rows.
+    Both lookups are equi-joins; Spark broadcasts the score table when its measured size
+    is under the broadcast threshold and shuffles otherwise.
     """
-    scores = F.broadcast(name_scores.select(F.col("name").alias("_n"), F.col("pgf").alias("_pgf")))
+    scores = name_scores.select(F.col("name").alias("_n"), F.col("pgf").alias("_pgf"))
     low = F.lower(F.col("convo_name"))
     t = named.select(*CONVO_KEY, low.alias("_full"), F.split(low, " ", 2)[0].alias("_first"))
     full = t.join(scores, t["_full"] == scores["_n"], "left").select(*CONVO_KEY, "_first", F.col("_pgf").alias("_p1"))
-    scores2 = F.broadcast(name_scores.select(F.col("name").alias("_n"), F.col("pgf").alias("_pgf")))
+    scores2 = name_scores.select(F.col("name").alias("_n"), F.col("pgf").alias("_pgf"))
     both = full.join(scores2, full["_first"] == scores2["_n"], "left")
     pgf = F.coalesce(F.col("_p1"), F.col("_pgf"))
     label = F.when(pgf < MALE_BELOW, "Male").when(pgf > FEMALE_ABOVE, "Female").otherwise("Uncertain")

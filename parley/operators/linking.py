@@ -66,7 +66,7 @@ def _candidates(threads: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _judged(threads: DataFrame, links: DataFrame) -> DataFrame:
+def _with_uses(threads: DataFrame, links: DataFrame) -> DataFrame:
     """Each candidate (owner, fb_path, ig_path) with how many candidates share each folder."""
     cands = _candidates(threads, links)
     per_fb = cands.groupBy("owner_id", "fb_path").agg(F.count(F.lit(1)).alias("fb_uses"))
@@ -75,14 +75,14 @@ def _judged(threads: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def accepted_links(threads: DataFrame, links: DataFrame) -> DataFrame:
-    judged = _judged(threads, links)
-    return judged.where((F.col("fb_uses") == 1) & (F.col("ig_uses") == 1)).select("owner_id", "fb_path", "ig_path")
+    uses = _with_uses(threads, links)
+    return uses.where((F.col("fb_uses") == 1) & (F.col("ig_uses") == 1)).select("owner_id", "fb_path", "ig_path")
 
 
 def link_problems(threads: DataFrame, links: DataFrame) -> DataFrame:
     """Rejected ambiguous links and candidates that name no existing folder, one row each."""
-    judged = _judged(threads, links)
-    rejected = judged.where((F.col("fb_uses") > 1) | (F.col("ig_uses") > 1)).select(
+    uses = _with_uses(threads, links)
+    rejected = uses.where((F.col("fb_uses") > 1) | (F.col("ig_uses") > 1)).select(
         "owner_id", "fb_path", "ig_path", F.lit("ambiguous").alias("problem")
     )
     cands = _candidates(threads, links)
