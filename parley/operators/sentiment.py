@@ -3,13 +3,8 @@ plus the read-outs over it (weighted means, owner/others split, cohorts, quadran
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from parley.operators import vader
 from parley.functions.ordering import join_null_safe
@@ -17,10 +12,6 @@ from parley.operators.conversations import CONVO_KEY, message_order_key
 
 DOC_KEY = [*CONVO_KEY, "sender_name", "period_start"]
 SCORES = ["pos", "neg", "neu", "compound"]
-# The lexicon is shipped whole to every scoring task; refuse one beyond this many entries.
-LEXICON_LIMIT = 2_000_000
-
-SCORE_TYPE = StructType([StructField(c, DoubleType()) for c in ("neg", "neu", "pos", "compound")])
 
 
 def eligible_for_sentiment(convos: DataFrame, owners: DataFrame, min_msgs: int = 100) -> DataFrame:
@@ -73,31 +64,13 @@ def sentiment_eligibility(docs: DataFrame, owners: DataFrame, min_periods: int =
     )
 
 
-def load_lexicon(lexicon: DataFrame) -> dict[str, float]:
-    """The lexicon as a dict, after checking that its size is within LEXICON_LIMIT."""
-    n = lexicon.count()
-    if n > LEXICON_LIMIT:
-        raise ValueError(f"lexicon has {n} entries; at most {LEXICON_LIMIT} can be shipped to tasks")
-    return {r["token"]: r["valence"] for r in lexicon.select("token", "valence").collect()}
-
+def score_sentiment(docs: DataFrame, lexicon: DataFrame, text_col: str = "text", keep_text: bool = False) -> DataFrame:
+    """Add neg, neu, pos and compound to each sender-period document (one row per DOC_KEY).
 
-def score_sentiment(docs: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add neg, neu, pos and compound for each document.
-
-    An iterator pandas UDF scores Arrow batches; the lexicon is broadcast once and turned
-    into a dict once per task, not per row.
+    Scoring is Spark column work over exploded tokens and a lexicon join; see
+    ``parley.operators.vader``.  The text is dropped unless ``keep_text``.
     """
-    lex = docs.sparkSession.sparkContext.broadcast(load_lexicon(lexicon))
-
-    @pandas_udf(SCORE_TYPE)
-    def _score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        table = lex.value
-        for texts in batches:
-            rows = [vader.score(t, table) for t in texts]
-            yield pd.DataFrame(rows, columns=["neg", "neu", "pos", "compound"])
-
-    scored = docs.withColumn("_s", _score(F.col(text_col)))
-    return scored.select("*", "_s.neg", "_s.neu", "_s.pos", "_s.compound").drop("_s")
+    return vader.score_documents(docs, lexicon, DOC_KEY, text_col, keep_text)
 
 
 def attach_conversation(rows: DataFrame, conversations: DataFrame) -> DataFrame:
@@ -111,10 +84,10 @@ def build_affect_table(
 ) -> DataFrame:
     """Scored sender-period rows of eligible conversations with conversation attributes.
 
-    Eligibility is applied before scoring, so dropped documents never reach Python.
+    Eligibility is applied before scoring, so dropped documents are never tokenised.
     """
     kept = sentiment_eligibility(docs, owners, min_periods)
-    scored = score_sentiment(kept, lexicon)
+    scored = score_sentiment(kept, lexicon, keep_text=not exclude_txt)
     out = attach_conversation(scored, conversations)
     return out.select(
         *DOC_KEY, "neg", "neu", "pos", "compound", "text_len", "exclude_convo", "convo_name", "is_group",
