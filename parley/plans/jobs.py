@@ -108,14 +108,26 @@ def _run_job(spark: SparkSession, out: str, tables: dict, params: dict | None =
 
 # ---- ingest -----------------------------------------------------------------------------
 
+def _sibling(path: str, table: str) -> str:
+    """The folder of ``table`` in the same run folder as ``path``."""
+    return f"{path.rsplit('/', 1)[0]}/{table}"
+
+
 def _ingest_writers(m: ChatModel) -> dict:
+    """Writers of the ingest tables, in order.  The reactions are read back from the messages
+    just written in the same run, so the raw rows are scanned, de-duplicated and numbered once."""
     msgs = I.thread_sequence(m.messages).select(*I.MESSAGE_COLUMNS, "seq_in_thread")
-    reactions = msgs.where(F.col("reactions").isNotNull()).select(
-        *I.MESSAGE_KEY, "sender_name", F.explode("reactions").alias("r")
-    ).select(*I.MESSAGE_KEY, "sender_name", "r.actor", "r.reaction")
+
+    def write_reactions(path: str) -> None:
+        written = m.spark.read.parquet(_sibling(path, "messages"))
+        reactions = written.where(F.col("reactions").isNotNull()).select(
+            *I.MESSAGE_KEY, "sender_name", F.explode("reactions").alias("r")
+        ).select(*I.MESSAGE_KEY, "sender_name", "r.actor", "r.reaction")
+        _write(reactions, path)
+
     return {
         "messages": lambda p: _write(msgs, p, sort=[*X.THREAD_KEY, "seq_in_thread"]),
-        "reactions": lambda p: _write(reactions, p),
+        "reactions": write_reactions,
         "threads": lambda p: _write(m.meta.join(m.threads, X.THREAD_KEY), p),
     }
 

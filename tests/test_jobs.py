@@ -34,6 +34,16 @@ def test_refresh_reuses_complete_tables(spark, scratch):
     assert runs() == 3 and other.count() == first.count()
 
 
+def test_ingest_writes_one_reaction_row_per_raw_reaction(spark, scratch):
+    root = data_dir("odd")
+    msgs = jobs.ingest_exports(spark, root, out=scratch)
+    got = jobs.read_latest(spark, scratch, "reactions")
+    assert got.count() == msgs.select(F.explode("reactions")).count() > 0
+    key = ["owner_id", "source", "box", "folder", "part", "msg_seq"]
+    assert got.join(msgs, key, "left_anti").count() == 0
+    assert msgs.count() == msgs.select(*key).distinct().count()
+
+
 def test_reports_are_written_per_owner_and_name(spark, scratch):
     root = data_dir("sf0.001")
     n = jobs.write_conversation_reports(spark, root, out=scratch).count()
