@@ -3,7 +3,7 @@
 A window ``row_number().over(partitionBy(group).orderBy(...))`` sends each group to one
 task, so a conversation holding a third of all messages becomes one straggler.  Here each
 group is cut into slices by a bucket that is monotone in the order (for messages: the UTC
-day of the timestamp, null timestamps last).  Rows are numbered within (group, slice),
+hour of the timestamp, null timestamps last).  Rows are numbered within (group, slice),
 which spreads a hot group over many tasks; a small table of counts per (group, slice)
 gives every slice its offset by a running sum over the group's slices.  Everything is a
 deterministic function of the data, so a recomputed stage numbers rows the same way.
@@ -16,13 +16,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DAY_MS = 86_400_000
+# Width of a numbering slice: an hour, so even a burst of a whole day in one conversation is
+# numbered by many tasks, while the table of counts per (group, slice) stays far smaller
+# than the rows.
+SLICE_MS = 3_600_000
 LAST_SLICE = 2**62
 
 
-def day_slice(timestamp_ms: Column) -> Column:
-    """Slice of a message for numbering in timestamp order: its UTC day; null timestamps last."""
-    return F.coalesce(F.floor(timestamp_ms / F.lit(DAY_MS)), F.lit(LAST_SLICE)).cast("long")
+def time_slice(timestamp_ms: Column) -> Column:
+    """Slice of a message for numbering in timestamp order: its UTC hour; null timestamps last."""
+    return F.coalesce(F.floor(timestamp_ms / F.lit(SLICE_MS)), F.lit(LAST_SLICE)).cast("long")
 
 
 def number_within_groups(

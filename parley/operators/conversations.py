@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parley.functions.ordering import day_slice, number_within_groups
+from parley.functions.ordering import time_slice, number_within_groups
 from parley.functions.text import display_label, sanitise_name
 from parley.sources.exports import FACEBOOK, INSTAGRAM, THREAD_KEY
 
@@ -176,7 +176,7 @@ def ordered_messages(conv_messages: DataFrame) -> DataFrame:
         F.col("part").asc(),
         F.col("msg_seq").asc(),
     ]
-    return number_within_groups(conv_messages, CONVO_KEY, day_slice(F.col("timestamp_ms")), order, "msg_order")
+    return number_within_groups(conv_messages, CONVO_KEY, time_slice(F.col("timestamp_ms")), order, "msg_order")
 
 
 def merge_platforms(thread_links: DataFrame, thread_counts: DataFrame, meta: DataFrame) -> DataFrame:

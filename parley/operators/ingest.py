@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parley.functions import messages as M
 from parley.functions import time as T
-from parley.functions.ordering import day_slice, number_within_groups
+from parley.functions.ordering import time_slice, number_within_groups
 from parley.functions.text import repair_encoding, text_length
 from parley.sources.exports import THREAD_KEY
 
@@ -99,7 +99,7 @@ def clean_messages(scanned: DataFrame, archives: DataFrame) -> DataFrame:
 def thread_sequence(messages: DataFrame) -> DataFrame:
     """Add seq_in_thread: 1, 2, ... per thread by (timestamp_ms nulls last, part, msg_seq)."""
     order = [F.col("timestamp_ms").asc_nulls_last(), F.col("part").asc(), F.col("msg_seq").asc()]
-    return number_within_groups(messages, THREAD_KEY, day_slice(F.col("timestamp_ms")), order, "seq_in_thread")
+    return number_within_groups(messages, THREAD_KEY, time_slice(F.col("timestamp_ms")), order, "seq_in_thread")
 
 
 def validate_exports(archives: DataFrame, thread_files: DataFrame, export_messages: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parley.functions import time as T
 from parley.functions.messages import last_reaction_per_actor
-from parley.functions.ordering import day_slice, join_null_safe, number_within_groups
+from parley.functions.ordering import time_slice, join_null_safe, number_within_groups
 from parley.functions.text import clean_name, display_label, repair_encoding, text_length, thread_name_key
 
 
@@ -74,7 +74,7 @@ def test_numbering_matches_row_number_with_a_hot_group(spark):
     rows += [("cold", 5, 1), ("cold", None, 2), ("cold", 5, 0), ("hot", None, 99999)]
     df = spark.createDataFrame(rows, "g string, ts long, seq int")
     order = [F.col("ts").asc_nulls_last(), F.col("seq").asc()]
-    ours = number_within_groups(df, ["g"], day_slice(F.col("ts")), order, "k")
+    ours = number_within_groups(df, ["g"], time_slice(F.col("ts")), order, "k")
     ref = df.withColumn("k", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
     key = lambda r: (r.g, r.seq)
     assert sorted(ours.select("g", "ts", "seq", "k").collect(), key=key) == sorted(ref.select("g", "ts", "seq", "k").collect(), key=key)
