@@ -70,16 +70,16 @@ def discover_threads(located: DataFrame) -> DataFrame:
 def scan_messages(export_messages: DataFrame, located: DataFrame) -> DataFrame:
     """One row per message of every readable thread file, raw fields unchanged.
 
-    Files that were read twice repeat all their rows unchanged: rows equal in (file_path,
-    msg_seq) are copies, so de-duplicating whole rows keeps one row per message.  That is a
-    hash aggregation, so copies collapse map-side before any shuffle, and the shuffle is
-    keyed by the whole row, which spreads a file (or a group of copies) holding a large
-    share of all rows over many tasks.  The join to the file list is left to adaptive
+    Files that were read twice repeat all their rows unchanged, so a row is identified by
+    (file_path, msg_seq) and one row per key is kept.  The de-duplication shuffles on both
+    columns, so a file holding a large share of all rows is spread over many tasks, and
+    its partial aggregation drops copies map-side before the shuffle; columns a consumer
+    does not use are pruned from the scan.  The join to the file list is left to adaptive
     execution: a broadcast when the list is small, else a sort-merge join whose skewed
     partitions are split.
     """
     files = located.select("file_path", "owner_id", "source", "box", "folder", "part")
-    raw = export_messages.drop("owner_id").distinct()
+    raw = export_messages.drop("owner_id").dropDuplicates(["file_path", "msg_seq"])
     return (
         raw.join(files, "file_path")
         .select(
