@@ -24,19 +24,19 @@ def components(links: DataFrame) -> DataFrame:
     Each round points every neighbour of an id at the smallest one, first for larger neighbours,
     then for smaller ones; rounds needed grow with the logarithm of the longest chain.
     """
-    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u <> v").distinct()
-    before = None
+    edges = stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u <> v").distinct())
     while True:
+        # Done once every id has either one smaller neighbour or only larger ones.
+        ends = edges.select(F.col("u").alias("id"), F.lit(1).alias("down")).union(edges.select("v", F.lit(0)))
+        open_ids = ends.groupBy("id").agg(F.sum("down").alias("down"), F.count("*").alias("n"))
+        if not open_ids.filter("down > 1 or (down = 1 and n > 1)").head(1):
+            return edges.select(F.col("u").alias("id"), F.col("v").alias("component"))
         both = edges.union(edges.select("v", "u"))
         low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = both.join(low, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         low = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).filter("u <> v")
         edges = stored(small.union(low.select("u", "m")).distinct())
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before or not now[0]:
-            return edges.select(F.col("u").alias("id"), F.col("v").alias("component"))
-        before = now
 
 
 def linked(members: DataFrame, traits: DataFrame, may_link: Callable[[Column, Column], Column], check: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
