@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from parley.llm import bpe, decontamination, line_dedup, near_duplicates, quality, token_counts, url_filter, warc
+from parley.llm import bpe, decontamination, language_model, line_dedup, near_duplicates, quality, token_counts, url_filter, warc
 
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -61,3 +62,9 @@ def document_token_counts(spark: SparkSession, root: str, tokenizers: str | None
     """Bytes and tokens of every document, and whether it exceeds a model's context."""
     tokenizer = token_counts.read_tokenizer(_tokenizer(tokenizers, WORD_TOKENIZER))
     return token_counts.count_tokens(_table(spark, root, "documents"), tokenizer)
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is under a model of the corpus; a seventh of the documents is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_texts(_table(spark, root, "documents"), held_out)
