@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.llm import bpe, decontamination, language_model, line_dedup, near_duplicates, quality, token_counts, url_filter, warc
+from parley.llm import bpe, decontamination, language_model, line_dedup, near_duplicates, personal_data, quality, token_counts, url_filter, warc
 
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -68,3 +68,9 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is under a model of the corpus; a seventh of the documents is held out."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return language_model.score_texts(_table(spark, root, "documents"), held_out)
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Emails, addresses, cards and phone numbers in every document, by patterns and by a trained tagger."""
+    docs = _table(spark, root, "documents")
+    return personal_data.find_personal_data(docs, personal_data.learn(docs))
