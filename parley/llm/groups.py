@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from parley.session import work_dir
 
 
+HUB_TURNS = 6
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared work folder as Parquet and read it back, which cuts its lineage."""
     path = f"{work_dir(df.sparkSession).rstrip('/')}/corpus-{uuid.uuid4().hex}"
@@ -47,9 +50,10 @@ def linked(members: DataFrame, traits: DataFrame, may_link: Callable[[Column, Co
     linked.  ``check(pairs, ids)`` returns those of the pairs (a, b) that are links; ``ids`` has
     every id that any pair can contain.
 
-    First every member is compared with its bucket's smallest id.  Pairs inside a group found
-    that way need no second look; what is left in a bucket is compared across groups, so no link
-    is lost, and a large bucket of copies costs one comparison for each member.
+    First every member is compared with its bucket's smallest id.  Pairs inside a group found that
+    way need no second look.  While buckets hold many pairs across groups, all members are compared
+    with another member of their bucket, which merges large sets of near copies in a few turns.
+    Whatever pairs across groups are left then are all compared, so no link is lost.
     """
     w = Window.partitionBy("bucket")
     shared = members.select("bucket", "id", F.min("id").over(w).alias("first"), F.max("id").over(w).alias("last"), F.count("*").over(w).alias("n"))
@@ -58,15 +62,33 @@ def linked(members: DataFrame, traits: DataFrame, may_link: Callable[[Column, Co
     left, right = ids.select(F.col("id").alias("a"), F.col("trait").alias("x")), ids.select(F.col("id").alias("b"), F.col("trait").alias("y"))
 
     def compare(pairs: DataFrame) -> DataFrame:
-        near = pairs.distinct().join(left, "a").join(right, "b").filter(may_link(F.col("x"), F.col("y")))
-        return check(near.select("a", "b"), ids.select("id"))
+        near = pairs.join(left, "a").join(right, "b").filter(may_link(F.col("x"), F.col("y")))
+        return check(near.select("a", "b").distinct(), ids.select("id"))
 
     links = stored(compare(shared.filter("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))))
     groups = components(links)
-    rest = shared.filter("n > 2").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    rest = stored(rest.join(mixed.select("bucket"), "bucket").filter("id <> first").select("bucket", "id", "component"))
-    other = rest.select("bucket", F.col("id").alias("b"), F.col("component").alias("other"))
-    pairs = rest.withColumnRenamed("id", "a").join(other, "bucket").filter("a < b and component <> other")
-    more = stored(compare(pairs.select("a", "b")))
-    return components(links.union(more)) if more.head(1) else groups
+    for turn in range(HUB_TURNS):
+        rest = shared.filter("n > 2").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        mixed = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+        rest = rest.join(mixed.select("bucket"), "bucket").join(ids, "id").select("bucket", "id", "first", "component", "trait")
+        rest = stored(rest)
+        each = rest.groupBy("bucket", "component").agg(F.count("*").cast("double").alias("n"))
+        each = each.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
+        members, pairs = each.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()
+        if not members or pairs <= 4 * members or turn == HUB_TURNS - 1:
+            break
+        hub = rest.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id", "component", "trait")).alias("hub"))
+        fits = (F.col("component") != F.col("hub.component")) & may_link(F.col("trait"), F.col("hub.trait"))
+        found = stored(check(rest.join(hub, "bucket").filter(fits).select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct(), ids.select("id")))
+        new = found.count()
+        if new:
+            groups = components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(found))
+        if 100 * new < members:
+            break
+    rest = rest.drop("component").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")).filter("id <> first")
+    other = rest.select("bucket", F.col("id").alias("b"), F.col("component").alias("other"), F.col("trait").alias("y"))
+    fits = F.expr("a < b and component <> other") & may_link(F.col("trait"), F.col("y"))
+    pairs = rest.withColumnRenamed("id", "a").join(other, "bucket").filter(fits).select("a", "b").distinct()
+    more = stored(check(pairs, ids.select("id")))
+    grouped = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    return components(grouped.union(more)) if more.head(1) else groups

@@ -1,6 +1,6 @@
 """Remove repeated and nearly repeated lines across a corpus, keeping one occurrence of each.
 
-All work is Spark SQL.  Lines are compared in a normal form (lower case, letters and digits only).
+All work is Spark SQL.  Lines are compared by their words in lower case, without ASCII signs.
 Equal lines share a hash.  For near copies, a SimHash of the line's words is cut into five blocks;
 fingerprints at most three bits apart agree in two of them, so lines are joined on pairs of blocks.
 Candidates are then held against each other by edit distance, and linked lines form groups.
@@ -18,9 +18,11 @@ from parley.llm.groups import linked, stored
 MIN_WORDS = 5
 RADIUS = 3
 EDIT_PERCENT = 10
+SIZE_PERCENT = 20
 _BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
-# A 64-bit word holds four 16-bit counters: one for each of the bits 0, 16, 32 and 48.
-_LANES, _LANE_WORDS = 0x0001000100010001, 16383
+# Short words are so frequent that they would make unrelated lines look alike; so would a word that
+# a line repeats, so each word counts once.
+LONG_WORD = 4
 
 
 def signed(bits: int) -> int:
@@ -28,9 +30,9 @@ def signed(bits: int) -> int:
     return bits - (1 << 64) if bits >> 63 else bits
 
 
-def normal_form(line: Column) -> Column:
-    """Lower-case letters and digits with single spaces between words."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+def line_words(line: str) -> Column:
+    """Lower-case words of a line, cut at white space and ASCII signs."""
+    return F.filter(F.split(F.lower(line), r"[\x00-/:-@\[-`{-\x7F]+"), lambda w: w != "")
 
 
 def simhash(hashes: str, size: str) -> Column:
@@ -39,16 +41,20 @@ def simhash(hashes: str, size: str) -> Column:
     def total(bit: int, mask: int) -> str:
         return f"aggregate({hashes}, 0L, (total, h) -> total + (shiftrightunsigned(h, {bit}) & {mask}L))"
 
-    # Adding 16383 - size / 2 to a counter sets its bit 14 exactly if it is over half.
-    lift = f"({_LANE_WORDS} - {size} div 2) * {_LANES}L"
-    lanes = " | ".join(f"shiftleft(shiftrightunsigned({total(k, _LANES)} + {lift}, 14) & {_LANES}L, {k})" for k in range(16))
+    def lanes(width: int) -> str:
+        """Counters of ``width`` bits side by side, for up to 2 ** (width - 2) - 1 words."""
+        ones, top = sum(1 << at for at in range(0, 64, width)), width - 2
+        # Adding this to a counter sets its bit ``top`` exactly if it is over half.
+        lift = f"({(1 << top) - 1} - {size} div 2) * {ones}L"
+        return " | ".join(f"shiftleft(shiftrightunsigned({total(k, ones)} + {lift}, {top}) & {ones}L, {k})" for k in range(width))
+
     single = " | ".join(f"if({total(k, 1)} > {size} div 2, shiftleft(1L, {k}), 0L)" for k in range(64))
-    return F.expr(f"case when {size} <= {_LANE_WORDS} then {lanes} else {single} end")
+    return F.expr(f"case when {size} < 64 then {lanes(8)} when {size} < 16384 then {lanes(16)} else {single} end")
 
 
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     rows = docs.select(F.col(key).alias("doc"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "raw"))
-    return rows.select("doc", "line", normal_form(F.col("raw")).alias("norm"))
+    return rows.select("doc", "line", line_words("raw").alias("words"))
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -56,32 +62,38 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     A line goes if it equals or nearly equals one that comes earlier, by row key and then by line
     number.  Two lines are near copies if their fingerprints differ in at most three bits and their
-    edit distance is at most a tenth of the longer one.  Lines under five words are left alone.
+    edit distance is at most a tenth of the longer one; their word counts differ by a fifth at most.  Lines under five words are left alone.
     """
-    lines = _lines(docs, key, text).withColumn("hashes", F.transform(F.split("norm", " "), lambda w: F.xxhash64(w)))
-    lines = lines.select("doc", "line", F.xxhash64("norm").alias("id"), F.length("norm").alias("chars"), "hashes", F.size("hashes").alias("n"))
-    lines = stored(lines.filter(F.col("n") >= MIN_WORDS).select("doc", "line", "id", "chars", simhash("hashes", "n").alias("mark")))
-    marks = lines.groupBy("id").agg(F.min("mark").alias("mark"), F.min("chars").alias("chars"))
+    lines = _lines(docs, key, text).filter(F.size("words") >= MIN_WORDS).withColumn("long", F.filter("words", lambda w: F.length(w) >= LONG_WORD))
+    marked = F.when(F.size("long") >= MIN_WORDS, F.col("long")).otherwise(F.col("words"))
+    lines = lines.select("doc", "line", F.xxhash64("words").alias("id"), F.size("words").alias("size"), F.array_distinct(F.transform(marked, lambda w: F.xxhash64(w))).alias("hashes"))
+    lines = lines.withColumn("n", F.size("hashes")).select("doc", "line", "id", "size", simhash("hashes", "n").alias("mark"))
+    lines = stored(lines)
+    marks = lines.groupBy("id").agg(F.min("mark").alias("mark"), F.min("size").alias("size"))
     masks = [((1 << n) - 1) << at for at, n in _BLOCKS]
     keys = [F.xxhash64(F.lit(k), F.expr(f"mark & {signed(a | b)}L")) for k, (a, b) in enumerate(combinations(masks, 2))]
 
     def may_link(x: Column, y: Column) -> Column:
-        long, short = F.greatest(x["chars"], y["chars"]), F.least(x["chars"], y["chars"])
-        return (F.bit_count(x["mark"].bitwiseXOR(y["mark"])) <= RADIUS) & (100 * (long - short) <= EDIT_PERCENT * long)
+        long, short = F.greatest(x["size"], y["size"]), F.least(x["size"], y["size"])
+        return (F.bit_count(x["mark"].bitwiseXOR(y["mark"])) <= RADIUS) & (100 * (long - short) <= SIZE_PERCENT * long)
 
     texts = None
 
     def check(pairs: DataFrame, ids: DataFrame) -> DataFrame:
         nonlocal texts
         if texts is None:
-            some = _lines(docs, key, text).select(F.xxhash64("norm").alias("id"), "norm")
-            texts = stored(some.join(ids, "id", "left_semi").groupBy("id").agg(F.min("norm").alias("norm")))
+            # One place of each line is enough to read it; only those lines' rows are read again.
+            places = lines.join(ids, "id", "left_semi").groupBy("id").agg(F.min(F.struct("doc", "line")).alias("at"))
+            places = places.groupBy("at.doc").agg(F.collect_list(F.struct("id", "at.line")).alias("wanted"))
+            found = docs.select(F.col(key).alias("doc"), F.split(F.col(text), "\n").alias("raw")).join(places, "doc")
+            found = found.select(F.explode(F.transform("wanted", lambda w: F.struct(w["id"].alias("id"), F.get("raw", w["line"]).alias("raw")))).alias("w"))
+            texts = stored(found.select("w.id", F.array_join(line_words("w.raw"), " ").alias("norm")))
         both = pairs.join(texts.select(F.col("id").alias("a"), F.col("norm").alias("s")), "a")
         both = both.join(texts.select(F.col("id").alias("b"), F.col("norm").alias("t")), "b")
         most = f"cast(greatest(length(s), length(t)) * {EDIT_PERCENT} / 100 as int)"
         return both.filter(F.expr(f"levenshtein(s, t, {most}) >= 0")).select("a", "b")
 
-    traits = marks.select("id", F.struct("mark", "chars").alias("trait"))
+    traits = marks.select("id", F.struct("mark", "size").alias("trait"))
     groups = linked(marks.select(F.explode(F.array(*keys)).alias("bucket"), "id"), traits, may_link, check)
     named = lines.select("doc", "line", "id").join(groups, "id", "left").select("doc", "line", F.coalesce("component", "id").alias("id"))
     first = named.groupBy("id").agg(F.min(F.struct("doc", "line")).alias("first"), F.count("*").alias("n")).filter("n > 1")
