@@ -104,10 +104,14 @@ def reaction_pivot(reactions: DataFrame, actors: list[str]) -> DataFrame:
 
 
 def reaction_map(reactions: DataFrame) -> DataFrame:
-    """Per message: map from actor column name to emoji, one entry per reacting actor."""
-    return reactions.groupBy(*CONVO_KEY, "source", "box", "folder", "part", "msg_seq", "sender_name").agg(
-        F.map_from_entries(F.collect_list(F.struct(actor_column(F.col("actor")), F.col("reaction")))).alias("reactions")
-    )
+    """Per message: map from actor column name to emoji.
+
+    Actors whose names give the same column name share an entry; the largest emoji stays, as
+    in ``reaction_pivot``.
+    """
+    message = [*CONVO_KEY, "source", "box", "folder", "part", "msg_seq", "sender_name"]
+    cells = reactions.groupBy(*message, actor_column(F.col("actor")).alias("column")).agg(F.max("reaction").alias("reaction"))
+    return cells.groupBy(*message).agg(F.map_from_entries(F.collect_list(F.struct("column", "reaction"))).alias("reactions"))
 
 
 def hourly_profile(senders: DataFrame, counts: DataFrame) -> DataFrame:
@@ -185,3 +189,44 @@ def busiest_conversations_report(top: DataFrame, ratios: DataFrame) -> DataFrame
     return top.join(ratios.select(*CONVO_KEY, "ratio"), CONVO_KEY, "left").select(
         "owner_id", "rank", "convo_id", "convo_name", "msg_count", "ratio"
     )
+
+
+def reply_behaviour(ordered: DataFrame, gap_hours: float = 12) -> DataFrame:
+    """Per conversation and sender: messages, sessions started, replies and the median reply delay.
+
+    A session starts at a conversation's first message and after every silence longer than
+    ``gap_hours``; a reply is any other message that follows another sender's.  Each message
+    meets the one before it by a join on their numbers, so a hot conversation is spread over tasks.
+    """
+    rows = ordered.where(F.col("timestamp_ms").isNotNull()).select(*CONVO_KEY, "msg_order", "sender_name", "timestamp_ms")
+    before = rows.select(
+        *CONVO_KEY, (F.col("msg_order") + 1).alias("msg_order"), F.col("sender_name").alias("_from"), F.col("timestamp_ms").alias("_at")
+    )
+    wait = F.col("timestamp_ms") - F.col("_at")
+    starts = wait.isNull() | (wait > gap_hours * 3_600_000)
+    reply = ~starts & ~F.col("sender_name").eqNullSafe(F.col("_from"))
+    return rows.join(before, [*CONVO_KEY, "msg_order"], "left").groupBy(*CONVO_KEY, "sender_name").agg(
+        F.count(F.lit(1)).alias("msg_count"),
+        F.count_if(starts).alias("sessions_started"),
+        F.count_if(reply).alias("replies"),
+        (F.median(F.when(reply, wait)) / 1000).alias("median_reply_s"),
+    )
+
+
+def characteristic_words(messages: DataFrame, convos: DataFrame, top_n: int = 20) -> DataFrame:
+    """The words that set each of ``convos`` apart from its owner's others: uses * ln(all / containing).
+
+    A word is a run of letters in lower case.  Words that all of an owner's conversations
+    contain score 0 and are left out.
+    """
+    word = F.explode(F.split("text", r"\P{L}+")).alias("word")
+    words = messages.join(convos, CONVO_KEY, "left_semi").select(*CONVO_KEY, word).where("word <> ''")
+    uses = words.groupBy(*CONVO_KEY, F.lower("word").alias("word")).agg(F.count(F.lit(1)).alias("uses"))
+    found = uses.groupBy("owner_id", "word").agg(F.count(F.lit(1)).alias("_found"))
+    total = convos.groupBy("owner_id").agg(F.count(F.lit(1)).alias("_total"))
+    score = F.round(F.col("uses") * F.log(F.col("_total") / F.col("_found")), 6)
+    scored = uses.join(found, ["owner_id", "word"]).join(total, "owner_id").withColumn("score", score).where("score > 0")
+    order = Window.partitionBy(*CONVO_KEY).orderBy(F.desc("score"), F.desc("uses"), "word")
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_n).select(
+        *CONVO_KEY, "rank", "word", "uses", "score"
+    )

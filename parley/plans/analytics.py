@@ -60,11 +60,11 @@ def speaker_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def explode_reactions(spark: SparkSession, root: str) -> DataFrame:
-    return A.explode_reactions(ChatModel(spark, root).conv_messages)
+    return A.explode_reactions(ChatModel(spark, root).all_conv_messages)
 
 
 def reaction_summary(spark: SparkSession, root: str) -> DataFrame:
-    return A.reaction_summary(explode_reactions(spark, root))
+    return A.reaction_summary(A.explode_reactions(ChatModel(spark, root).conv_messages))
 
 
 def reaction_pivot(spark: SparkSession, root: str) -> DataFrame:
@@ -115,6 +115,17 @@ def busiest_conversations_report(spark: SparkSession, root: str) -> DataFrame:
     return A.busiest_conversations_report(A.top_by_message_count(m.conversations), _char_ratio(m))
 
 
+def reply_behaviour(spark: SparkSession, root: str, gap_hours: float = 12) -> DataFrame:
+    """Who starts talking after a silence, how often each sender replies, and how fast."""
+    return A.reply_behaviour(C.ordered_messages(ChatModel(spark, root).conv_messages), gap_hours)
+
+
+def characteristic_words(spark: SparkSession, root: str, top_n: int = 20) -> DataFrame:
+    """What each reportable conversation is about, against the owner's other conversations."""
+    m = ChatModel(spark, root)
+    return A.characteristic_words(m.conv_messages, _reportable(m), top_n)
+
+
 # ---- volume over time -------------------------------------------------------------------
 
 def weekly_timeline(spark: SparkSession, root: str) -> DataFrame:

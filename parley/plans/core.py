@@ -4,6 +4,7 @@ folder holding the input tables, and returns a DataFrame."""
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,21 +16,22 @@ from parley.operators import conversations as C
 from parley.operators import ingest as I
 from parley.operators import linking as L
 from parley.plans.model import ChatModel
+from parley.session import work_dir
 from parley.sources import exports as X
 
 log = logging.getLogger("parley")
 
-# How many example rows a report logs; counts are always complete.
-REPORT_EXAMPLES = 20
 
-
-def report(kind: str, problems: DataFrame) -> int:
-    """Log how many problem rows there are and a bounded sample of them; return the count."""
-    n = problems.count()
+def report(kind: str, problems: DataFrame) -> DataFrame:
+    """Store every problem row as a table in the work folder, log where it is, and return it."""
+    spark = problems.sparkSession
+    path = f"{work_dir(spark).rstrip('/')}/parley-out/problems/{kind.replace(' ', '-')}-{uuid.uuid4().hex}"
+    problems.write.parquet(path)
+    stored = spark.read.schema(problems.schema).parquet(path)
+    n = stored.count()
     if n:
-        sample = [r.asDict() for r in problems.limit(REPORT_EXAMPLES).collect()]
-        log.warning("%s: %d found, e.g. %s", kind, n, sample)
-    return n
+        log.warning("%s: %d found, listed in %s", kind, n, path)
+    return stored
 
 
 def _distinct_raw(spark: SparkSession, root: str) -> DataFrame:
@@ -185,7 +187,7 @@ def find_thread(spark: SparkSession, root: str, names: DataFrame) -> DataFrame:
 
 def ordered_messages(spark: SparkSession, root: str) -> DataFrame:
     m = ChatModel(spark, root)
-    return C.ordered_messages(m.conv_messages).select(*C.CONVO_KEY, "source", "box", "folder", "part", "msg_seq", "timestamp_ms", "msg_order")
+    return C.ordered_messages(m.all_conv_messages).select(*C.CONVO_KEY, "source", "box", "folder", "part", "msg_seq", "timestamp_ms", "msg_order")
 
 
 def label_unknown_senders(spark: SparkSession, root: str) -> DataFrame:

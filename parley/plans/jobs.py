@@ -19,6 +19,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from parley.operators import activity as A
@@ -31,6 +32,7 @@ from parley.plans.core import report
 from parley.plans.model import ChatModel
 from parley.session import work_dir
 from parley.sources import exports as X
+from parley.sources.zipped import parse_zips
 
 log = logging.getLogger("parley")
 
@@ -61,7 +63,7 @@ def _write(df: DataFrame, path: str, *partition_by: str, sort: list[str] | None
 
 
 def new_run() -> str:
-    return time.strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    return time.strftime("%Y%m%d%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
 
 
 def publish(spark: SparkSession, out: str, run: str, tables, params: dict | None = None) -> None:
@@ -89,12 +91,16 @@ def latest_run(spark: SparkSession, out: str, needed) -> str | None:
     return complete[-1] if complete else None
 
 
-def read_latest(spark: SparkSession, out: str, table: str) -> DataFrame:
-    """The table as written by the latest recorded run of ``out``."""
+def read_latest(spark: SparkSession, out: str, table: str, schema: StructType | None = None) -> DataFrame:
+    """The table as written by the latest recorded run of ``out``.
+
+    Tables with one folder per value need their ``schema``: folder names carry no types.
+    """
     run = latest_run(spark, out, [table])
     if run is None:
         raise FileNotFoundError(f"no finished run of {table} under {out}")
-    return spark.read.parquet(f"{out}/runs/{run}/{table}")
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{out}/runs/{run}/{table}")
 
 
 def _run_job(spark: SparkSession, out: str, tables: dict, params: dict | None = None) -> str:
@@ -120,10 +126,7 @@ def _ingest_writers(m: ChatModel) -> dict:
 
     def write_reactions(path: str) -> None:
         written = m.spark.read.parquet(_sibling(path, "messages"))
-        reactions = written.where(F.col("reactions").isNotNull()).select(
-            *I.MESSAGE_KEY, "sender_name", F.explode("reactions").alias("r")
-        ).select(*I.MESSAGE_KEY, "sender_name", "r.actor", "r.reaction")
-        _write(reactions, path)
+        _write(A.explode_reactions(C.conversation_messages(written, m.tmap)), path)
 
     return {
         "messages": lambda p: _write(msgs, p, sort=[*X.THREAD_KEY, "seq_in_thread"]),
@@ -141,6 +144,19 @@ def ingest_exports(spark: SparkSession, root: str, out: str | None = None) -> Da
     return read_latest(spark, out, "messages")
 
 
+def ingest_zip_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Messages of every zipped download in the ``zip_exports`` table that was not also extracted.
+
+    Damaged downloads, and damaged files inside good ones, are listed by ``report``.
+    """
+    zips = spark.read.parquet(f"{root.rstrip('/')}/zip_exports.parquet")
+    archives = ChatModel(spark, root).t.archives
+    roots = archives.select(F.explode(F.array("fb_root", "ig_root")).alias("root")).where("root is not null")
+    messages, problems = parse_zips(zips.select(F.col("zip_path").alias("path"), "content"), roots)
+    report("damaged zipped downloads", problems)
+    return messages.join(zips.select("zip_path", "owner_id"), "zip_path").select("owner_id", *[c for c in messages.columns if c != "owner_id"])
+
+
 def link_threads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Whole linking job; writes and returns the thread-to-conversation table."""
     out = out or default_out(spark, "links", root)
@@ -191,6 +207,7 @@ def refresh_tables(spark: SparkSession, root: str, refresh: bool = False, out: s
     needed = ["messages", "reactions", "threads", "conversations", f"affect/{pkey}"]
     run = None if refresh else latest_run(spark, out, needed)
     if run is None:
+        ChatModel.forget(spark, root)
         m = ChatModel(spark, root)
         writers = _ingest_writers(m)
         writers["conversations"] = lambda p: _write(m.conversations, p)
@@ -200,6 +217,15 @@ def refresh_tables(spark: SparkSession, root: str, refresh: bool = False, out: s
     return convos.select(*C.CONVO_KEY, "convo_name", "msg_count", "is_group")
 
 
+def build_affect_table(spark: SparkSession, root: str, out: str | None = None, **affect_params) -> DataFrame:
+    """Whole sentiment job: score every eligible document and write the affect table of these parameters."""
+    params = {**AFFECT_DEFAULTS, **affect_params}
+    out = out or default_out(spark, "affect", root)
+    table = f"affect/{_params_key(params)}"
+    _run_job(spark, out, {table: lambda p: _write(AN.affect_table(ChatModel(spark, root), **params), p)}, params)
+    return read_latest(spark, out, table)
+
+
 # ---- audits and reports -----------------------------------------------------------------
 
 def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -237,7 +263,7 @@ def write_conversation_reports(spark: SparkSession, root: str, out: str | None =
         "weekly": lambda p: _write(weekly, p, *parts),
         "speakers": lambda p: _write(speakers, p, *parts),
     })
-    return read_latest(spark, out, "hourly").select(*C.CONVO_KEY, "cleaned_name", "sender_name", "hour", "msg_count")
+    return read_latest(spark, out, "hourly", hourly.schema).select(*C.CONVO_KEY, "cleaned_name", "sender_name", "hour", "msg_count")
 
 
 def sentiment_distribution_report(spark: SparkSession, root: str, fields=("pos", "neg", "compound"), out: str | None = None) -> DataFrame:
@@ -245,7 +271,7 @@ def sentiment_distribution_report(spark: SparkSession, root: str, fields=("pos",
     out = out or default_out(spark, "distribution", root, fields=list(fields))
     curves = AN.sentiment_distribution(spark, root, fields)
     _run_job(spark, out, {"curves": lambda p: _write(curves, p, "owner_id", "cleaned_name")})
-    return read_latest(spark, out, "curves").select(
+    return read_latest(spark, out, "curves", curves.schema).select(
         *C.CONVO_KEY, "cleaned_name", "side", "cohort", "field", "point", "x", "density"
     )
 
@@ -257,4 +283,4 @@ def volume_race_frames(spark: SparkSession, root: str, top_n: int = 8, steps: in
     _run_job(spark, out, {
         "frames": lambda p: _write(frames, p, "owner_id", sort=["owner_id", "frame_time", "rank"], spread=["convo_id"])
     })
-    return read_latest(spark, out, "frames").select("owner_id", "frame_time", "convo_id", "label", "chars", "rank")
+    return read_latest(spark, out, "frames", frames.schema).select("owner_id", "frame_time", "convo_id", "label", "chars", "rank")

@@ -2,7 +2,8 @@
 
 ``ChatModel`` builds each derived DataFrame once per instance, so a job that needs, say,
 both the conversation table and the message view shares one logical plan for both and
-Spark can reuse the common exchanges.  Nothing here triggers a Spark job.
+Spark can reuse the common exchanges.  Small tables that many jobs read are written to the
+checkpoint folder on first use.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from parley.operators import ingest as I
 from parley.operators import linking as L
 from parley.sources import exports as X
 from parley.session import cut
-from parley.sources.tables import ExportTables
+from parley.sources.tables import ExportTables, input_state
 
 
 class ChatModel:
@@ -25,17 +26,19 @@ class ChatModel:
 
     ``ChatModel(spark, root)`` returns the session's existing model of ``root`` when there
     is one, so several jobs in one session share the per-thread and per-conversation
-    tables (cut to the checkpoint folder) instead of rebuilding them.  Call
-    ``ChatModel.forget(spark, root)`` after the input tables change.
+    tables (cut to the checkpoint folder) instead of rebuilding them.  When any input file
+    was added, removed or rewritten since, a new model is built.
     """
 
     _models: dict[tuple[str, str], "ChatModel"] = {}
 
     def __new__(cls, spark: SparkSession, root: str):
         key = (spark.sparkContext.applicationId, root)
+        state = input_state(spark, root)
         model = cls._models.get(key)
-        if model is None:
+        if model is None or model.state != state:
             model = super().__new__(cls)
+            model.state = state
             model._init(spark, root)
             cls._models[key] = model
         return model
@@ -152,11 +155,15 @@ class ChatModel:
     def conversations(self) -> DataFrame:
         return cut(C.build_conversations(self.convo_table, self.named, self.merged, self.genders, self.cleaned))
 
+    @cached_property
+    def all_conv_messages(self) -> DataFrame:
+        """Every message with its convo_id and final sender name, single-message conversations included."""
+        return C.conversation_messages(self.messages, self.tmap)
+
     @cached_property
     def conv_messages(self) -> DataFrame:
         """Messages of kept conversations, with convo_id and final sender names."""
-        kept = self.convo_table.select(*C.CONVO_KEY)
-        return C.conversation_messages(self.messages, self.tmap).join(kept, C.CONVO_KEY, "left_semi")
+        return self.all_conv_messages.join(self.convo_table.select(*C.CONVO_KEY), C.CONVO_KEY, "left_semi")
 
     @cached_property
     def conv_stats(self) -> DataFrame:

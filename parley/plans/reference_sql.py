@@ -246,7 +246,7 @@ FROM scored
 """
 
 MESSAGE_ORDER_SQL = PRELUDE + """
-SELECT owner_id, convo_id, source, box, folder, part, msg_seq, timestamp_ms, CAST(msg_order AS INTEGER) AS msg_order FROM kept
+SELECT owner_id, convo_id, source, box, folder, part, msg_seq, timestamp_ms, CAST(msg_order AS INTEGER) AS msg_order FROM cm
 """
 
 SPEAKER_SUMMARY_SQL = PRELUDE + """
@@ -429,11 +429,11 @@ SELECT owner_id, source, box, folder, part, msg_seq, text, type AS major_type, s
 FROM msgs
 """
 
-EXPLODED_REACTIONS_SQL = PRELUDE + f"""
+_REACTIONS_SQL = PRELUDE + f"""
 , r AS (
   SELECT k.owner_id, k.source, k.box, k.folder, k.part, k.msg_seq, k.convo_id, k.sender_name, k.source AS src,
          unnest(k.reactions) AS x, unnest(generate_series(1, len(k.reactions))) AS pos, al.alias_from, al.alias_to
-  FROM kept k LEFT JOIN aliases al USING (owner_id, convo_id)
+  FROM {{messages}} k LEFT JOIN aliases al USING (owner_id, convo_id)
   WHERE len(k.reactions) > 0
 ),
 named_r AS (
@@ -448,8 +448,10 @@ SELECT owner_id, source, box, folder, part, msg_seq, convo_id, sender_name,
 FROM last WHERE rn = 1
 """
 
+EXPLODED_REACTIONS_SQL = _REACTIONS_SQL.replace("{messages}", "cm")
+
 REACTION_COUNTS_SQL = f"""
-WITH e AS ({EXPLODED_REACTIONS_SQL})
+WITH e AS ({_REACTIONS_SQL.replace("{messages}", "kept")})
 SELECT owner_id, convo_id, sender_name, actor, count(*) AS n_reacted FROM e GROUP BY ALL
 """
 
@@ -533,3 +535,31 @@ SELECT owner_id, convo_id, period_end, CAST(step AS INTEGER) AS step,
        CASE WHEN q IS NULL THEN rank ELSE rank + (r1 - rank) * step / 10.0 END AS rank
 FROM steps
 """
+
+REPLY_BEHAVIOUR_SQL = PRELUDE + """
+, o AS (
+  SELECT owner_id, convo_id, sender_name, timestamp_ms - lag(timestamp_ms) OVER w AS wait, lag(sender_name) OVER w AS previous
+  FROM kept WHERE timestamp_ms IS NOT NULL WINDOW w AS (PARTITION BY owner_id, convo_id ORDER BY msg_order)
+),
+f AS (SELECT *, wait IS NULL OR wait > 12 * 3600000 AS starts FROM o),
+g AS (SELECT *, NOT starts AND sender_name IS DISTINCT FROM previous AS reply FROM f)
+SELECT owner_id, convo_id, sender_name, count(*) AS msg_count, count(*) FILTER (WHERE starts) AS sessions_started,
+       count(*) FILTER (WHERE reply) AS replies, median(wait) FILTER (WHERE reply) / 1000.0 AS median_reply_s
+FROM g GROUP BY ALL
+"""
+
+CHARACTERISTIC_WORDS_SQL = PRELUDE + f"""
+, w AS (
+  SELECT owner_id, convo_id, lower(unnest(regexp_extract_all(text, '\\p{{L}}+'))) AS word FROM kept
+  WHERE (owner_id, convo_id) IN (SELECT (owner_id, convo_id) FROM {_REPORTABLE})
+),
+u AS (SELECT owner_id, convo_id, word, count(*) AS uses FROM w GROUP BY ALL),
+c AS (SELECT owner_id, word, count(*) AS found FROM u GROUP BY ALL),
+t AS (SELECT owner_id, count(*) AS total FROM {_REPORTABLE} GROUP BY ALL),
+s AS (SELECT owner_id, convo_id, word, uses, round(uses * ln(total / found), 6) AS score FROM u JOIN c USING (owner_id, word) JOIN t USING (owner_id)),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY owner_id, convo_id ORDER BY score DESC, uses DESC, word) AS n
+  FROM s WHERE score > 0
+)
+SELECT owner_id, convo_id, CAST(n AS INTEGER) AS rank, word, uses, score FROM r WHERE n <= 20
+"""

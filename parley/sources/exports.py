@@ -48,10 +48,7 @@ def locate_files(archives: DataFrame, thread_files: DataFrame) -> DataFrame:
                 F.regexp_extract("_rest", pattern, 1).alias("box"),
                 F.regexp_extract("_rest", pattern, 2).alias("folder"),
                 F.regexp_extract("_rest", pattern, 3).cast("int").alias("part"),
-                "title",
-                "is_still_participant",
-                "participants",
-                "modified_at",
+                *[c for c in ("title", "is_still_participant", "participants", "modified_at") if c in files.columns],
             )
         )
     return located[0].unionByName(located[1])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parley import schemas
 
@@ -32,3 +33,10 @@ class ExportTables:
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "ExportTables":
         return cls(**{name: read_table(spark, root, name) for name in schemas.TABLES})
+
+
+def input_state(spark: SparkSession, root: str) -> tuple:
+    """Number and fingerprint of the Parquet files under ``root``; it changes whenever one of them does."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(root)
+    mark = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    return tuple(files.agg(F.count(F.lit(1)), F.sum(mark)).first())

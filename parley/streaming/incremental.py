@@ -62,9 +62,10 @@ def _committed(spark: SparkSession, out: str, data: DataFrame) -> DataFrame:
     return data.join(chosen, ["batch", "attempt"], "left_semi")
 
 
-def _clean_batch(batch: DataFrame, located: DataFrame, archives: DataFrame) -> DataFrame:
-    scanned = X.scan_messages(batch, located)
-    return I.clean_messages(scanned, archives)
+def _clean_batch(batch: DataFrame, archives: DataFrame) -> DataFrame:
+    """Clean rows of a batch; threads follow from the file paths, as rows can arrive before their file is listed."""
+    located = X.locate_files(archives, batch.select("file_path", "owner_id").distinct())
+    return I.clean_messages(X.scan_messages(batch, located), archives)
 
 
 def incremental_ingest(
@@ -76,13 +77,12 @@ def incremental_ingest(
     repeating rows.
     """
     out = out or jobs.default_out(spark, "stream-ingest", root)
-    m = ChatModel(spark, root)
-    located, archives = m.located, m.t.archives
+    archives = ChatModel(spark, root).t.archives
     rows = arriving_rows(spark, source or table_glob(root, "export_messages"), files_per_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
-        clean = _clean_batch(batch, located, archives).select(*STREAM_COLUMNS)
+        clean = _clean_batch(batch, archives).select(*STREAM_COLUMNS)
         clean.write.mode("errorifexists").parquet(f"{out}/messages/batch={batch_id}/attempt={attempt}")
         _commit(spark, out, batch_id, attempt)
 
@@ -94,7 +94,8 @@ def incremental_ingest(
         .start()
     )
     query.awaitTermination()
-    return stored_messages(spark, out)
+    file = [*X.THREAD_KEY, "part"]
+    return stored_messages(spark, out).join(ChatModel(spark, root).located.select(*file), file, "left_semi").select(*STREAM_COLUMNS)
 
 
 def stored_messages(spark: SparkSession, out: str) -> DataFrame:
@@ -114,25 +115,22 @@ def streaming_period_volume(
     """Keep per-thread period partials current from the stream; return the period volume.
 
     The stream de-duplicates rows, then keeps a running (messages, characters) total per
-    thread and N-day period; each batch writes the groups it changed.  The volume view
-    takes every group's latest total, maps threads to conversations and applies the
-    message gate to the final totals, so the result equals the batch period volume.
+    file and N-day period; each batch writes the groups it changed.  The volume view
+    takes every group's latest total, maps files to threads and conversations and applies the
+    message gate to the final totals, so the result equals the batch period volume, also for
+    rows that arrived before their file was listed.
     """
     out = out or jobs.default_out(spark, "stream-volume", root, period_days=period_days)
     m = ChatModel(spark, root)
-    located, archives = m.located, m.t.archives
     rows = arriving_rows(spark, source or table_glob(root, "export_messages"), files_per_batch)
-    zones = archives.select("owner_id", "tz")
-    files = located.select("file_path", "owner_id", "source", "box", "folder")
+    zones = m.t.archives.select("owner_id", "tz")
     partial = (
         rows.dropDuplicates(["file_path", "msg_seq"])
-        .drop("owner_id")
-        .join(files, "file_path")
         .join(zones, "owner_id", "left")
         .withColumn("local_ts", T.local_time(F.col("timestamp_ms"), F.col("tz")))
         .where(F.col("local_ts").isNotNull())
         .withColumn("text_len", text_length(repair_encoding(F.col("content"))))
-        .groupBy(*X.THREAD_KEY, TS.period_index(F.col("local_ts"), period_days).alias("k"))
+        .groupBy("file_path", TS.period_index(F.col("local_ts"), period_days).alias("k"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum("text_len").alias("chars"))
     )
 
@@ -150,15 +148,18 @@ def streaming_period_volume(
         .start()
     )
     query.awaitTermination()
-    return volume_from_partials(m, out, period_days, min_msgs)
+    return volume_from_partials(ChatModel(spark, root), out, period_days, min_msgs)
 
 
 def volume_from_partials(m: ChatModel, out: str, period_days: int = 14, min_msgs: int = 100) -> DataFrame:
     stored = m.spark.read.schema(
-        "owner_id bigint, source string, box string, folder string, k bigint, n bigint, chars bigint, version bigint, "
+        "file_path string, k bigint, n bigint, chars bigint, version bigint, "
         "batch bigint, attempt string"
     ).parquet(f"{out}/partials")
-    latest = _committed(m.spark, out, stored).groupBy(*X.THREAD_KEY, "k").agg(
+    latest = _committed(m.spark, out, stored).groupBy("file_path", "k").agg(
         F.max_by(F.struct("n", "chars"), "version").alias("v")
-    ).select(*X.THREAD_KEY, "k", "v.n", "v.chars")
+    ).select("file_path", "k", "v.n", "v.chars")
+    latest = latest.join(m.located.select("file_path", *X.THREAD_KEY), "file_path").groupBy(*X.THREAD_KEY, "k").agg(
+        F.sum("n").alias("n"), F.sum("chars").alias("chars")
+    )
     return TS.period_volume(to_conversations(latest, m, False), period_days, min_msgs)

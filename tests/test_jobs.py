@@ -3,13 +3,16 @@
 import io
 import json
 import os
+import shutil
 import zipfile
 
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from parley import schemas
+from parley.operators import activity
 from parley.plans import core, jobs
-from parley.sources.zipped import read_zip_exports
+from parley.sources.zipped import parse_zips, read_zip_exports
 from parley.streaming import incremental
 from tests.conftest import data_dir
 
@@ -123,3 +126,53 @@ def test_stream_ignores_an_uncommitted_attempt(spark, scratch):
     # A batch whose output was written but whose commit never happened (a stop mid-batch).
     done.limit(5).write.parquet(f"{out}/messages/batch=999/attempt=cut-short")
     assert incremental.stored_messages(spark, out).count() == n
+
+
+def test_rows_that_arrive_before_their_file_is_listed_are_kept(spark, scratch):
+    root = f"{scratch}/tables"
+    os.mkdir(root)
+    for name in schemas.TABLES:
+        shutil.copy(f"{data_dir('sf0.001')}/{name}.parquet", root)
+    files = parquet.read_table(f"{root}/thread_files.parquet")
+    parquet.write_table(files.slice(20), f"{root}/thread_files.parquet")
+    early = incremental.incremental_ingest(spark, root, out=f"{scratch}/out").count()
+    assert early == core.message_table(spark, root).count()
+    parquet.write_table(files, f"{root}/thread_files.parquet")
+    late = incremental.incremental_ingest(spark, root, out=f"{scratch}/out")
+    # The model of the session notices the new list by itself.
+    batch = core.message_table(spark, root).select(*MESSAGE_COLS)
+    assert batch.count() > early
+    assert _rows(late) == _rows(batch)
+
+
+def test_folder_names_keep_their_types(spark, scratch):
+    rows = spark.createDataFrame([(1, "007", 5), (2, "x", 6)], "owner_id long, cleaned_name string, n int")
+    jobs._run_job(spark, scratch, {"t": lambda p: jobs._write(rows, p, "owner_id", "cleaned_name")})
+    back = jobs.read_latest(spark, scratch, "t", rows.schema)
+    assert dict(back.dtypes) == dict(rows.dtypes)
+    assert _rows(back.select(*rows.columns)) == _rows(rows)
+
+
+def test_every_problem_is_reported(spark):
+    assert core.report("made up problems", spark.range(25)).count() == 25
+
+
+def test_actors_with_one_column_name_share_it(spark):
+    rows = [(1, "c", "Facebook", "inbox", "f", 1, 0, "S", actor, mark) for actor, mark in (("Ann Lee", "a"), ("ann lee", "b"), ("Bo", "c"))]
+    reactions = spark.createDataFrame(rows, "owner_id long, convo_id string, source string, box string, folder string, part int, msg_seq int, sender_name string, actor string, reaction string")
+    assert [r.reactions for r in activity.reaction_map(reactions).collect()] == [{"ann_lee_reactions": "b", "bo_reactions": "c"}]
+
+
+def test_a_damaged_file_does_not_hide_the_others(spark):
+    # Made-up download: the compressed bytes of the first file are overwritten on purpose.
+    text = json.dumps({"messages": [{"sender_name": "A", "timestamp_ms": k, "content": "hi"} for k in range(50)]})
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for n in (1, 2):
+            zf.writestr(f"your_facebook_activity/messages/inbox/bob_1/message_{n}.json", text)
+        start = zf.infolist()[0].header_offset + 30 + len(zf.infolist()[0].filename)
+    data = bytearray(buf.getvalue())
+    data[start : start + 40] = b"\xff" * 40
+    messages, problems = parse_zips(spark.createDataFrame([("/d/a.zip", bytes(data))], "path string, content binary"))
+    assert {r.file_path[-14:] for r in messages.collect()} == {"message_2.json"}
+    assert [r.file_path[-14:] for r in problems.collect()] == ["message_1.json"]

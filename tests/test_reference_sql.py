@@ -52,6 +52,8 @@ PAIRS = {
     "rank_by_char_ratio": (analytics.rank_by_char_ratio, R.RANK_BY_CHAR_RATIO_SQL),
     "char_ratio_extremes": (analytics.char_ratio_extremes, R.CHAR_RATIO_EXTREMES_SQL),
     "interpolate_periods": (analytics.interpolate_periods, R.INTERPOLATED_FRAMES_SQL),
+    "reply_behaviour": (analytics.reply_behaviour, R.REPLY_BEHAVIOUR_SQL),
+    "characteristic_words": (analytics.characteristic_words, R.CHARACTERISTIC_WORDS_SQL),
 }
 
 
