@@ -49,8 +49,15 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
         F.regexp_replace(F.col(url), r"[\x00-\x20\x7F]", "").alias("url"),
         F.coalesce(F.col(payload).cast("binary"), F.lit(b"")).alias("payload"),
     ).select("*", F.octet_length("payload").cast("long").alias("size"), base32_sha1(F.col("payload")).alias("digest"))
-    same = rows.groupBy("digest", "size").agg(F.max("key").alias("response"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    rows = rows.join(same, ["digest", "size"], "left").withColumn("response", F.when(F.col("key") < F.col("response"), F.col("response")))
+    total = pages.agg(F.sum(F.coalesce(F.octet_length(F.col(payload)), F.lit(0)) + 600)).first()[0] or 0
+    n = int(total) // archive_bytes + 1
+    # Which pages are revisits is found without payloads and sent to each page's archive, so payloads move once.
+    sizes = rows.select("key", "digest", "size")
+    same = sizes.groupBy("digest", "size").agg(F.max("key").alias("response"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    revisits = sizes.join(same, ["digest", "size"]).filter("key < response").select("key", "digest", "response")
+    rows = rows.withColumn("page", F.lit(True)).unionByName(revisits, allowMissingColumns=True)
+    rows = rows.withColumn("archive", F.pmod(F.xxhash64("key"), F.lit(n)).cast("int")).repartition(n, "archive")
+    rows = rows.withColumn("response", F.max("response").over(Window.partitionBy("archive", "key", "digest"))).filter("page")
     revisit = F.col("response").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("size"), F.lit(_END))
     block = F.octet_length("http") + F.when(revisit, 0).otherwise(F.col("size"))
@@ -65,12 +72,9 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     rows = rows.withColumn("http", http).withColumn("head", head)
     length = F.octet_length("head") + F.when(revisit, 0).otherwise(F.col("size")) + len(_END)
     rows = rows.withColumn("length", length.cast("long"))
-    total = pages.agg(F.sum(F.coalesce(F.octet_length(F.col(payload)), F.lit(0)) + 600)).first()[0] or 0
-    n = int(total) // archive_bytes + 1
-    rows = rows.withColumn("archive", F.pmod(F.xxhash64("key"), F.lit(n)).cast("int"))
     body = F.when(revisit, F.lit(b"")).otherwise(F.col("payload"))
     records = rows.select("archive", "key", "length", F.concat(F.col("head").cast("binary"), body).cast("string").alias("record"))
-    records = records.repartition(n, "archive").sortWithinPartitions("archive", "key", "length")
+    records = records.sortWithinPartitions("archive", "key", "length")
     records.select("archive", "record").write.partitionBy("archive").option("lineSep", _END).text(path)
 
     before = Window.partitionBy("archive").orderBy("key", "length").rowsBetween(Window.unboundedPreceding, -1)
