@@ -12,6 +12,8 @@ from parley.session import work_dir
 
 
 HUB_TURNS = 6
+# Two ids a row: a task with this many links needs some tens of MB.
+LINKS_PER_TASK = 1_000_000
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -21,25 +23,33 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def packed(links: DataFrame) -> DataFrame:
+    """``links`` stored, in no more partitions than their number needs; a single one needs no shuffle."""
+    links = stored(links)
+    return links.coalesce(1 + links.count() // LINKS_PER_TASK)
+
+
 def components(links: DataFrame) -> DataFrame:
     """Smallest id that each linked id can reach: (id, component), from links (a, b).
 
     Each round points every neighbour of an id at the smallest one, first for larger neighbours,
     then for smaller ones; rounds needed grow with the logarithm of the longest chain.
     """
-    edges = stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u <> v").distinct())
+
+    def edges(*ends: tuple[str, str]) -> Column:
+        return F.inline(F.array(*[F.struct(F.col(u).alias("u"), F.col(v).alias("v")) for u, v in ends]))
+
+    links = packed(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u <> v"))
     while True:
         # Done once every id has either one smaller neighbour or only larger ones.
-        ends = edges.select(F.col("u").alias("id"), F.lit(1).alias("down")).union(edges.select("v", F.lit(0)))
-        open_ids = ends.groupBy("id").agg(F.sum("down").alias("down"), F.count("*").alias("n"))
-        if not open_ids.filter("down > 1 or (down = 1 and n > 1)").head(1):
-            return edges.select(F.col("u").alias("id"), F.col("v").alias("component"))
-        both = edges.union(edges.select("v", "u"))
+        both = links.select(edges(("u", "v"), ("v", "u")))
+        open_ids = both.groupBy("u").agg(F.min("v").alias("low"), F.max("v").alias("high")).filter("low < u and low < high")
+        if not open_ids.head(1):
+            return links.select(F.col("u").alias("id"), F.col("v").alias("component")).distinct()
         low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = both.join(low, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         low = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).filter("u <> v")
-        edges = stored(small.union(low.select("u", "m")).distinct())
+        links = packed(large.join(low, "u").select(edges(("u", "m"), ("v", "m"))).filter("u <> v").distinct())
 
 
 def linked(members: DataFrame, traits: DataFrame, may_link: Callable[[Column, Column], Column], check: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
