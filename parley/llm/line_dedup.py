@@ -1,8 +1,9 @@
 """Remove repeated and nearly repeated lines across a corpus, keeping one occurrence of each.
 
 All work is Spark SQL.  Lines are compared by their words in lower case, without ASCII signs.
-Equal lines share a hash.  For near copies, a SimHash of the line's words is cut into five blocks;
-fingerprints at most three bits apart agree in two of them, so lines are joined on pairs of blocks.
+Equal lines share a hash.  For near copies, a SimHash of the line's words is cut into six blocks;
+fingerprints at most three bits apart agree in three of them, so lines are joined on triples of
+blocks.  A triple has 31 bits or more, so few unrelated lines meet in a large corpus.
 Candidates are then held against each other by edit distance, and linked lines form groups.
 """
 
@@ -19,7 +20,7 @@ MIN_WORDS = 5
 RADIUS = 3
 EDIT_PERCENT = 10
 SIZE_PERCENT = 20
-_BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
+_BLOCKS = [(0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10)]
 # Short words are so frequent that they would make unrelated lines look alike; so would a word that
 # a line repeats, so each word counts once.
 LONG_WORD = 4
@@ -30,9 +31,9 @@ def signed(bits: int) -> int:
     return bits - (1 << 64) if bits >> 63 else bits
 
 
-def line_words(line: str) -> Column:
+def line_words(line: str | Column) -> Column:
     """Lower-case words of a line, cut at white space and ASCII signs."""
-    return F.filter(F.split(F.lower(line), r"[\x00-/:-@\[-`{-\x7F]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(line), r"[\x00-/:-@\[-`{-\x7F]+"), "")
 
 
 def simhash(hashes: str, size: str) -> Column:
@@ -41,20 +42,29 @@ def simhash(hashes: str, size: str) -> Column:
     def total(bit: int, mask: int) -> str:
         return f"aggregate({hashes}, 0L, (total, h) -> total + (shiftrightunsigned(h, {bit}) & {mask}L))"
 
-    def lanes(width: int) -> str:
-        """Counters of ``width`` bits side by side, for up to 2 ** (width - 2) - 1 words."""
-        ones, top = sum(1 << at for at in range(0, 64, width)), width - 2
-        # Adding this to a counter sets its bit ``top`` exactly if it is over half.
-        lift = f"({(1 << top) - 1} - {size} div 2) * {ones}L"
-        return " | ".join(f"shiftleft(shiftrightunsigned({total(k, ones)} + {lift}, {top}) & {ones}L, {k})" for k in range(width))
+    def majority(counts: str, width: int) -> str:
+        """1 in the lowest bit of each counter of ``width`` bits that is over half of the words."""
+        ones = signed(sum(1 << at for at in range(0, 64, width)))
+        # Adding this to a counter sets its last bit but one exactly if it is over half.
+        lift = f"({(1 << width - 2) - 1} - {size} div 2) * {ones}L"
+        return f"(shiftrightunsigned({counts} + {lift}, {width - 2}) & {ones}L)"
+
+    def each(width: int) -> str:
+        """Counters of ``width`` bits side by side; every second one is compared at twice the width."""
+        ones = sum(1 << at for at in range(0, 64, width))
+        halves = sum((1 << width) - 1 << at for at in range(0, 64, 2 * width))
+        sums = "array(" + ", ".join(total(k, ones) for k in range(width)) + ")"
+        bits = [f"shiftleft({majority(f'(shiftrightunsigned(sums[{k}], {at}) & {halves}L)', 2 * width)}, {k + at})" for k in range(width) for at in (0, width)]
+        return f"element_at(transform(array({sums}), sums -> {' | '.join(bits)}), 1)"
 
     single = " | ".join(f"if({total(k, 1)} > {size} div 2, shiftleft(1L, {k}), 0L)" for k in range(64))
-    return F.expr(f"case when {size} < 64 then {lanes(8)} when {size} < 16384 then {lanes(16)} else {single} end")
+    return F.expr(f"case when {size} < 128 then {each(8)} when {size} < 32768 then {each(16)} else {single} end")
 
 
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
-    rows = docs.select(F.col(key).alias("doc"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "raw"))
-    return rows.select("doc", "line", line_words("raw").alias("words"))
+    # Cut into words before the lines become rows: a filter on the rows would repeat that work.
+    words = F.transform(F.split(F.col(text), "\n"), line_words)
+    return docs.select(F.col(key).alias("doc"), F.posexplode(words).alias("line", "words"))
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -71,7 +81,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     lines = stored(lines)
     marks = lines.groupBy("id").agg(F.min("mark").alias("mark"), F.min("size").alias("size"))
     masks = [((1 << n) - 1) << at for at, n in _BLOCKS]
-    keys = [F.xxhash64(F.lit(k), F.expr(f"mark & {signed(a | b)}L")) for k, (a, b) in enumerate(combinations(masks, 2))]
+    keys = [F.xxhash64(F.lit(k), F.expr(f"mark & {signed(sum(same))}L")) for k, same in enumerate(combinations(masks, len(masks) - RADIUS))]
 
     def may_link(x: Column, y: Column) -> Column:
         long, short = F.greatest(x["size"], y["size"]), F.least(x["size"], y["size"])
