@@ -1,34 +1,39 @@
 """Remove repeated and nearly repeated lines across a corpus, keeping one occurrence of each.
 
 All work is Spark SQL.  Lines are compared by their words in lower case, without ASCII signs.
-Equal lines share a hash.  For near copies, a SimHash of the line's words is cut into six blocks;
-fingerprints at most three bits apart agree in three of them, so lines are joined on triples of
-blocks.  A triple has 31 bits or more, so few unrelated lines meet in a large corpus.
+Equal lines share a hash.  For near copies, the domain of word hashes is dealt into parts, and the
+words of a line that fall into one part sign for it.  A changed word touches two parts at most, so
+there is a part more than the words that a tenth of the characters usually holds can touch; near
+copies share at least one.  Short lines also sign with each word left out.
 Candidates are then held against each other by edit distance, and linked lines form groups.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parley.llm.groups import linked, stored
 
 MIN_WORDS = 5
-RADIUS = 3
 EDIT_PERCENT = 10
-SIZE_PERCENT = 20
-_BLOCKS = [(0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10)]
-# Short words are so frequent that they would make unrelated lines look alike; so would a word that
-# a line repeats, so each word counts once.
-LONG_WORD = 4
+# Characters that a changed word costs: more words changed by less each are found less surely.
+WORD_EDITS = 5
+# Parts with fewer characters are so frequent that unrelated lines would meet.
+PART_CHARS = 10
+SHORT_WORDS = 12
+# Differing words, in percent of the longer line's, above which no edit distance is taken.
+APART_PERCENT = 80
+SKETCH_WORDS = 4
 
 
-def signed(bits: int) -> int:
-    """The signed value of a 64-bit pattern."""
-    return bits - (1 << 64) if bits >> 63 else bits
+def _length_bands() -> tuple[list[int], list[int]]:
+    """First length of each band of line lengths, and the parts that lines of the band are dealt into."""
+    starts = [1]
+    while starts[-1] < 1 << 30:
+        starts.append(max(starts[-1] * 7 // 5 + 1, 10))
+    edits = [(end - 1) * EDIT_PERCENT // 100 for end in starts[1:]]
+    return starts[:-1], [1 + 2 * max(1, -(-k // WORD_EDITS)) for k in edits]
 
 
 def line_words(line: str | Column) -> Column:
@@ -36,29 +41,37 @@ def line_words(line: str | Column) -> Column:
     return F.array_remove(F.split(F.lower(line), r"[\x00-/:-@\[-`{-\x7F]+"), "")
 
 
-def simhash(hashes: str, size: str) -> Column:
-    """64-bit fingerprint of a column of word-hash arrays: each bit is the majority of the hashes' bits."""
+def word_marks(words: str) -> Column:
+    """Sorted hashes of a line's distinct words, from 0 up; the lowest five bits hold the word's length."""
+    return F.expr(f"sort_array(array_distinct(transform({words}, w -> (shiftrightunsigned(xxhash64(w), 1) & -32L) | least(length(w), 31))))")
+
+
+def signatures(marks: str, chars: str) -> Column:
+    """Signatures of a line from its word marks and length; near copies share at least one."""
+    starts, parts = _length_bands()
 
-    def total(bit: int, mask: int) -> str:
-        return f"aggregate({hashes}, 0L, (total, h) -> total + (shiftrightunsigned(h, {bit}) & {mask}L))"
+    def dealt(length: str) -> str:
+        return f"element_at(array({', '.join(map(str, parts))}), size(filter(array({', '.join(map(str, starts))}), s -> s <= {length})))"
 
-    def majority(counts: str, width: int) -> str:
-        """1 in the lowest bit of each counter of ``width`` bits that is over half of the words."""
-        ones = signed(sum(1 << at for at in range(0, 64, width)))
-        # Adding this to a counter sets its last bit but one exactly if it is over half.
-        lift = f"({(1 << width - 2) - 1} - {size} div 2) * {ones}L"
-        return f"(shiftrightunsigned({counts} + {lift}, {width - 2}) & {ones}L)"
+    def part(mark: str) -> str:
+        return f"shiftright(shiftright({mark}, 32) * p, 31)"
 
-    def each(width: int) -> str:
-        """Counters of ``width`` bits side by side; every second one is compared at twice the width."""
-        ones = sum(1 << at for at in range(0, 64, width))
-        halves = sum((1 << width) - 1 << at for at in range(0, 64, 2 * width))
-        sums = "array(" + ", ".join(total(k, ones) for k in range(width)) + ")"
-        bits = [f"shiftleft({majority(f'(shiftrightunsigned(sums[{k}], {at}) & {halves}L)', 2 * width)}, {k + at})" for k in range(width) for at in (0, width)]
-        return f"element_at(transform(array({sums}), sums -> {' | '.join(bits)}), 1)"
+    # Marks are sorted, so the words of a part stand side by side.
+    firsts = f"filter(sequence(0, size({marks}) - 1), i -> i = 0 or {part(f'get({marks}, i)')} <> {part(f'get({marks}, i - 1)')})"
+    runs = f"transform(firsts, (i, k) -> slice({marks}, i + 1, coalesce(get(firsts, k + 1), size({marks})) - i))"
+    heavy = f"filter({runs}, run -> aggregate(run, 0L, (n, m) -> n + (m & 31)) >= {PART_CHARS})"
+    signed = f"transform({heavy}, run -> xxhash64(p, {part('run[0]')}, run))"
+    # A line near the end of its band can have a longer near copy in the next one.
+    longest = f"cast({chars} * 100L div {100 - EDIT_PERCENT} as int)"
+    each = f"flatten(transform(array_distinct(array({dealt(chars)}, {dealt(longest)})), p -> element_at(transform(array({firsts}), firsts -> {signed}), 1)))"
+    without = f"if(size({marks}) <= {SHORT_WORDS}, array_append(transform({marks}, m -> xxhash64(array_remove({marks}, m))), xxhash64({marks})), array())"
+    return F.expr(f"array_distinct(concat({each}, {without}))")
 
-    single = " | ".join(f"if({total(k, 1)} > {size} div 2, shiftleft(1L, {k}), 0L)" for k in range(64))
-    return F.expr(f"case when {size} < 128 then {each(8)} when {size} < 32768 then {each(16)} else {single} end")
+
+def sketch(marks: str) -> Column:
+    """Bits that flip with each word: two lines differ in at most as many bits as in words."""
+    flips = [f"aggregate({marks}, 0L, (bits, m) -> bits ^ if((shiftright(m, 5) & 3) = {k}, shiftleft(1L, cast(shiftright(m, 7) & 63 as int)), 0L))" for k in range(SKETCH_WORDS)]
+    return F.expr(f"struct({', '.join(f'{bits} as s{k}' for k, bits in enumerate(flips))}, size({marks}) as n)")
 
 
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -71,40 +84,37 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """Lines to remove, as (doc, lines): row key and array of line numbers from 0.
 
     A line goes if it equals or nearly equals one that comes earlier, by row key and then by line
-    number.  Two lines are near copies if their fingerprints differ in at most three bits and their
-    edit distance is at most a tenth of the longer one; their word counts differ by a fifth at most.  Lines under five words are left alone.
+    number.  Two lines are near copies if their edit distance is at most a tenth of the longer one.
+    Near copies are found surely while few words differ; if small edits are spread over many of a
+    line's words, some are missed.  Lines under five words are left alone.
     """
-    lines = _lines(docs, key, text).filter(F.size("words") >= MIN_WORDS).withColumn("long", F.filter("words", lambda w: F.length(w) >= LONG_WORD))
-    marked = F.when(F.size("long") >= MIN_WORDS, F.col("long")).otherwise(F.col("words"))
-    lines = lines.select("doc", "line", F.xxhash64("words").alias("id"), F.size("words").alias("size"), F.array_distinct(F.transform(marked, lambda w: F.xxhash64(w))).alias("hashes"))
-    lines = lines.withColumn("n", F.size("hashes")).select("doc", "line", "id", "size", simhash("hashes", "n").alias("mark"))
-    lines = stored(lines)
-    marks = lines.groupBy("id").agg(F.min("mark").alias("mark"), F.min("size").alias("size"))
-    masks = [((1 << n) - 1) << at for at, n in _BLOCKS]
-    keys = [F.xxhash64(F.lit(k), F.expr(f"mark & {signed(sum(same))}L")) for k, same in enumerate(combinations(masks, len(masks) - RADIUS))]
+    lines = _lines(docs, key, text).filter(F.size("words") >= MIN_WORDS)
+    lines = lines.select("doc", "line", F.xxhash64("words").alias("id"), F.length(F.array_join("words", " ")).alias("chars"), word_marks("words").alias("marks"))
+    lines = stored(lines.select("doc", "line", "id", "chars", signatures("marks", "chars").alias("signs"), sketch("marks").alias("sketch")))
 
     def may_link(x: Column, y: Column) -> Column:
-        long, short = F.greatest(x["size"], y["size"]), F.least(x["size"], y["size"])
-        return (F.bit_count(x["mark"].bitwiseXOR(y["mark"])) <= RADIUS) & (100 * (long - short) <= SIZE_PERCENT * long)
-
-    texts = None
+        long, short = F.greatest(x["chars"], y["chars"]), F.least(x["chars"], y["chars"])
+        apart = sum((F.bit_count(x["sketch"][f"s{k}"].bitwiseXOR(y["sketch"][f"s{k}"])) for k in range(SKETCH_WORDS)), F.lit(0))
+        return (100 * (long - short) <= EDIT_PERCENT * long) & (100 * apart <= APART_PERCENT * F.greatest(x["sketch"]["n"], y["sketch"]["n"]))
 
     def check(pairs: DataFrame, ids: DataFrame) -> DataFrame:
-        nonlocal texts
-        if texts is None:
-            # One place of each line is enough to read it; only those lines' rows are read again.
-            places = lines.join(ids, "id", "left_semi").groupBy("id").agg(F.min(F.struct("doc", "line")).alias("at"))
-            places = places.groupBy("at.doc").agg(F.collect_list(F.struct("id", "at.line")).alias("wanted"))
-            found = docs.select(F.col(key).alias("doc"), F.split(F.col(text), "\n").alias("raw")).join(places, "doc")
-            found = found.select(F.explode(F.transform("wanted", lambda w: F.struct(w["id"].alias("id"), F.get("raw", w["line"]).alias("raw")))).alias("w"))
-            texts = stored(found.select("w.id", F.array_join(line_words("w.raw"), " ").alias("norm")))
+        pairs = stored(pairs)
+        # One place of each line is enough to read it; only those lines' rows are read again.
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        places = lines.select("id", "doc", "line").join(wanted, "id", "left_semi").groupBy("id").agg(F.min(F.struct("doc", "line")).alias("at"))
+        places = stored(places.groupBy("at.doc").agg(F.collect_list(F.struct("id", "at.line")).alias("wanted")))
+        found = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(places, "doc").select("wanted", F.split("text", "\n").alias("raw"))
+        found = found.select(F.explode(F.transform("wanted", lambda w: F.struct(w["id"].alias("id"), F.get("raw", w["line"]).alias("raw")))).alias("w"))
+        texts = stored(found.select("w.id", F.array_join(line_words("w.raw"), " ").alias("norm")))
         both = pairs.join(texts.select(F.col("id").alias("a"), F.col("norm").alias("s")), "a")
         both = both.join(texts.select(F.col("id").alias("b"), F.col("norm").alias("t")), "b")
         most = f"cast(greatest(length(s), length(t)) * {EDIT_PERCENT} / 100 as int)"
         return both.filter(F.expr(f"levenshtein(s, t, {most}) >= 0")).select("a", "b")
 
-    traits = marks.select("id", F.struct("mark", "size").alias("trait"))
-    groups = linked(marks.select(F.explode(F.array(*keys)).alias("bucket"), "id"), traits, may_link, check)
+    # Equal lines are one item from here on.
+    signed = lines.groupBy("id").agg(F.first("signs").alias("signs")).select(F.explode("signs").alias("bucket"), "id")
+    traits = lines.groupBy("id").agg(F.first(F.struct("chars", "sketch")).alias("trait"))
+    groups = linked(signed, traits, may_link, check)
     named = lines.select("doc", "line", "id").join(groups, "id", "left").select("doc", "line", F.coalesce("component", "id").alias("id"))
     first = named.groupBy("id").agg(F.min(F.struct("doc", "line")).alias("first"), F.count("*").alias("n")).filter("n > 1")
     later = named.join(first.select("id", "first"), "id").filter(F.struct("doc", "line") != F.col("first"))

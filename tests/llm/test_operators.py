@@ -129,6 +129,38 @@ def test_lines(spark):
     assert found[5].text == ""
 
 
+def edits(a, b):
+    """Edit distance of two texts; what they share at either end costs nothing."""
+    start = len(os.path.commonprefix([a, b]))
+    a, b = a[start:], b[start:]
+    end = len(os.path.commonprefix([a[::-1], b[::-1]]))
+    a, b = a[: len(a) - end], b[: len(b) - end]
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_lines_with_another_word(spark):
+    # Made up: lines of 5 to 100 words, each followed by copies with a changed, an added and a missing word.
+    rows, near = [], set()
+    for n in range(5, 101):
+        words = prose(n).split()
+        at = rng.randrange(n)
+        copies = [words[:at] + [rng.choice(VOCABULARY)] + words[at + 1 :], words[:at] + [rng.choice(VOCABULARY)] + words[at:], words[:at] + words[at + 1 :]]
+        line = " ".join(words)
+        rows.append((10 * n, line))
+        for k, copy in enumerate(map(" ".join, copies), 1):
+            if copy.count(" ") >= 4 and 10 * edits(line, copy) <= max(len(line), len(copy)):
+                rows.append((10 * n + k, copy))
+                near.add(10 * n + k)
+    found = by_key(line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string"), removed="n"))
+    assert len(near) > 200
+    assert {k for k, r in found.items() if r.n} == near
+
+
 def test_archives(spark):
     rows = [(1, "http://a/b\nc", "same"), (2, None, "same"), (3, "x", None), (4, "y", "é\r\n\r\nz"), (5, "z", "")]
     found = by_key(warc.archive_pages(spark, spark.createDataFrame(rows, "page_id long, url string, html string")), "page_id")
