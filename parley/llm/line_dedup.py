@@ -86,11 +86,13 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     A line goes if it equals or nearly equals one that comes earlier, by row key and then by line
     number.  Two lines are near copies if their edit distance is at most a tenth of the longer one.
     Near copies are found surely while few words differ; if small edits are spread over many of a
-    line's words, some are missed.  Lines under five words are left alone.
+    line's words, some are missed.  Lines under five words go only if they equal an earlier
+    one; lines without a word are left alone.
     """
-    lines = _lines(docs, key, text).filter(F.size("words") >= MIN_WORDS)
-    lines = lines.select("doc", "line", F.xxhash64("words").alias("id"), F.length(F.array_join("words", " ")).alias("chars"), word_marks("words").alias("marks"))
-    lines = stored(lines.select("doc", "line", "id", "chars", signatures("marks", "chars").alias("signs"), sketch("marks").alias("sketch")))
+    lines = _lines(docs, key, text).filter(F.size("words") > 0)
+    lines = lines.select("doc", "line", F.xxhash64("words").alias("id"), F.size("words").alias("size"), F.length(F.array_join("words", " ")).alias("chars"), word_marks("words").alias("marks"))
+    signs = F.when(F.col("size") >= MIN_WORDS, signatures("marks", "chars"))
+    lines = stored(lines.select("doc", "line", "id", "chars", signs.alias("signs"), sketch("marks").alias("sketch")))
 
     def may_link(x: Column, y: Column) -> Column:
         long, short = F.greatest(x["chars"], y["chars"]), F.least(x["chars"], y["chars"])

@@ -121,10 +121,10 @@ def test_leaks(spark):
 def test_lines(spark):
     line = prose(40)
     near = " ".join([*line.split()[:-1], "a"])
-    rows = [(1, f"{line}\nshort one"), (2, f"other words stand here first\n{line.upper()}!\nshort one"), (3, near), (4, None), (5, "")]
+    rows = [(1, f"{line}\nshort one\n\n--"), (2, f"other words stand here first\n{line.upper()}!\nShort one.\nshort ones\n\n--"), (3, near), (4, None), (5, "")]
     found = by_key(line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string"), removed="n"))
     assert found[1].text == rows[0][1]
-    assert (found[2].text, found[2].n) == ("other words stand here first\nshort one", 1)
+    assert (found[2].text, found[2].n) == ("other words stand here first\nshort ones\n\n--", 2)
     assert found[4].text is None
     assert found[5].text == ""
 
