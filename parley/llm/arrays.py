@@ -89,6 +89,18 @@ class Texts:
         return running(marks)[self.bounds[1:]] - running(marks)[self.bounds[:-1]] if self.n else np.zeros(0, np.int64)
 
 
+class RangeHash:
+    """Hashes of any ranges of a sequence of numbers, from one running sum; equal ranges have equal hashes."""
+
+    def __init__(self, values: np.ndarray):
+        up, self._down = _power(len(values) + 1)
+        self._sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(mix((values.astype(np.uint64) + np.uint64(1)) * np.uint64(_BASE)) * up[:-1], out=self._sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self._sums[ends] - self._sums[starts]) * self._down[starts] + (ends - starts).astype(np.uint64))
+
+
 def running(values: np.ndarray) -> np.ndarray:
     """Sums of the first 0, 1, 2, ... values."""
     out = np.zeros(len(values) + 1, np.int64)
