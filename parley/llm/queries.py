@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.llm import bpe, decontamination, language_model, line_dedup, near_duplicates, personal_data, quality, token_counts, url_filter, warc
+from parley.llm import bpe, decontamination, language_model, line_dedup, near_duplicates, passages, personal_data, phrases, quality, token_counts, url_filter, warc
 
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -74,3 +74,16 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Emails, addresses, cards and phone numbers in every document, by patterns and by a trained tagger."""
     docs = _table(spark, root, "documents")
     return personal_data.find_personal_data(docs, personal_data.learn(docs))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document lies in passages of 400 bytes or more that occur elsewhere, and a digest of the rest."""
+    cut = passages.cut_repeats(_table(spark, root, "documents").select("doc_id", "text"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select("doc_id", n_bytes.alias("n_bytes"), removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Phrases whose words belong together, the strongest 2,000 of each language."""
+    return phrases.collocations(_table(spark, root, "documents"))
