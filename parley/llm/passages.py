@@ -95,6 +95,8 @@ def _again(marks: np.ndarray, keys: RangeHash, starts: np.ndarray, length: int)
     """Which of the strings that begin at ``starts`` equal another one with the same mark."""
     left, rank = np.arange(len(starts)), marks
     for k in range(0, length, KEY_BYTES):
+        if not len(left):
+            break
         begin = starts[left] + k
         key = mix(keys(begin, np.minimum(begin + KEY_BYTES, starts[left] + length)) + mix(rank))
         order = np.argsort(key)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from parley.llm.arrays import Texts, mix, running, shingles
 from parley.llm.groups import stored
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 2 << 20
 # Texts of so many bytes hold some four million phrases of up to five words.
 PARTITION_BYTES = 5 << 20
 MERGED_AT_ONCE = 1 << 20
