@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parley.llm.arrays import Texts, mix
+from parley.llm.arrays import Texts, mix, slices
 from parley.llm.groups import stored
 from parley.session import work_dir
 
@@ -40,13 +40,18 @@ class Tokens:
     """The tokens of a block's texts: each text's words, then one end, with the token before each."""
 
     def __init__(self, texts: pa.Array):
-        words = Texts(texts, lower=True)
-        self.n = words.n_words + 1
+        # Hashing takes many times the size of the texts, so only some are hashed at once.
+        sizes, words = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for part in slices(pa.RecordBatch.from_arrays([texts], names=["text"]), "text"):
+            some = Texts(part.column("text"), lower=True)
+            sizes.append(some.n_words)
+            words.append(some.words())
+        self.n = np.concatenate(sizes) + 1
         ends = np.cumsum(self.n) - 1
         self.token = np.full(int(self.n.sum()), _END)
         inner = np.ones(len(self.token), bool)
         inner[ends] = False
-        self.token[inner] = words.words()
+        self.token[inner] = np.concatenate(words)
         self.before = np.empty_like(self.token)
         self.before[1:] = self.token[:-1]
         self.before[ends - self.n + 1] = _BEGIN
