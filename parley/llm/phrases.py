@@ -28,6 +28,8 @@ BLOCK_BYTES = 2 << 20
 # Texts of so many bytes hold some four million phrases of up to five words.
 PARTITION_BYTES = 5 << 20
 MERGED_AT_ONCE = 1 << 20
+# Phrases whose counts and words a task holds before it passes them on.
+TALLIED_AT_ONCE = 1 << 19
 # Ranking happens in parts first, so that no task sorts all phrases of a language.
 RANK_PARTS = 64
 
@@ -131,6 +133,33 @@ class Summary:
         return self.keys[self.counts + self.missed >= least]
 
 
+class Tally:
+    """Exact counts of phrases over several blocks; the words of a phrase are read once."""
+
+    def __init__(self):
+        self.place: dict[int, int] = {}
+        self.names: list[tuple[str, bytes, int]] = []
+        self.counts = np.zeros(0, np.int64)
+
+    def add(self, phrases: Phrases, at: np.ndarray) -> None:
+        """Count the phrases at the given places, and all words of each language."""
+        hashes, first, n = np.unique(phrases.hash[at], return_index=True, return_counts=True)
+        keys = [*hashes.tolist(), *phrases.langs]
+        new = np.array([k for k, key in enumerate(keys) if key not in self.place], np.int64)
+        self.place |= {keys[k]: i for i, k in enumerate(new.tolist(), len(self.names))}
+        some = at[first[new[new < len(hashes)]]]
+        langs = phrases.lang[phrases.start[some]].tolist()
+        self.names += zip([phrases.langs[x] for x in langs], phrases.words_of(some), phrases.size[some].tolist())
+        self.names += [(keys[k], b"", 0) for k in new.tolist() if k >= len(hashes)]
+        self.counts = np.append(self.counts, np.zeros(len(new), np.int64))
+        self.counts[[self.place[k] for k in keys]] += np.append(n, np.bincount(phrases.lang, minlength=len(phrases.langs)))
+
+    def rows(self) -> pa.RecordBatch:
+        langs, words, sizes = zip(*self.names) if self.names else ((), (), ())
+        columns = [pa.array(langs, pa.string()), pa.array(words, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int64()), pa.array(self.counts)]
+        return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "size", "n"])
+
+
 def _candidates(table: pa.Table, least: int) -> pa.Table:
     """Of one partition's phrases, those that may be frequent, for each block that has them."""
     keys, counts = table.column("keys"), table.column("counts")
@@ -180,17 +209,14 @@ def phrase_counts(docs: DataFrame, lang: str = "lang", text: str = "text", most:
             )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = Tally()
         for _, phrases, row in each(batches):
             wanted = [np.uint64(x["part"].as_py() << 32) | _numbers(x["keys"].as_py()) for x in row["found"].values or []]
-            at = np.flatnonzero(np.isin(phrases.cells(partitions), np.concatenate(wanted))) if wanted else np.zeros(0, np.int64)
-            _, first, n = np.unique(phrases.hash[at], return_index=True, return_counts=True)
-            at = at[first]
-            words = np.bincount(phrases.lang, minlength=len(phrases.langs))
-            langs = np.concatenate([phrases.lang[phrases.start[at]], np.arange(len(words))])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(phrases.langs, pa.string()).take(pa.array(langs)), pa.array([*phrases.words_of(at), *[b""] * len(words)], pa.binary()).cast(pa.string()), pa.array(np.append(phrases.size[at], np.zeros(len(words), np.int64))), pa.array(np.append(n, words))],
-                names=["lang", "phrase", "size", "n"],
-            )
+            tally.add(phrases, np.flatnonzero(np.isin(phrases.cells(partitions), np.concatenate(wanted))) if wanted else np.zeros(0, np.int64))
+            if len(tally.names) > TALLIED_AT_ONCE:
+                yield tally.rows()
+                tally = Tally()
+        yield tally.rows()
 
     reports = blocks.mapInArrow(report, "block long, part long, keys binary, counts binary")
     found = reports.groupBy("part").applyInArrow(lambda table: _candidates(table, least), "block long, part long, keys binary")
