@@ -8,7 +8,6 @@ and aggregated once per job and never joined to conversation metadata.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +16,7 @@ from parley.operators import comparison as K
 from parley.operators import conversations as C
 from parley.operators import sentiment as S
 from parley.operators import timeseries as TS
+from parley.plans import core
 from parley.plans.model import ChatModel
 from parley.sources.exports import THREAD_KEY
 
@@ -59,6 +59,18 @@ def speaker_summary(spark: SparkSession, root: str) -> DataFrame:
     return A.speaker_summary(ChatModel(spark, root).conv_stats)
 
 
+def contact_report(spark: SparkSession, root: str, names: DataFrame) -> DataFrame:
+    """Speaker summary of one contact's conversation for each owner's typed name in ``names`` (owner_id, name).
+
+    The name picks a thread as ``find_thread`` does; a thread linked to it on the other platform counts
+    too.  Only the messages of those threads' files are read, so an unknown sender is always the first.
+    Owners whose name is null or matches no folder are reported.
+    """
+    m = ChatModel(spark, root)
+    chosen = core.find_thread(spark, root, names).join(m.thread_links, THREAD_KEY).select(*C.CONVO_KEY)
+    return A.speaker_summary(m.only(m.thread_links.join(chosen, C.CONVO_KEY, "left_semi")).conv_stats)
+
+
 def explode_reactions(spark: SparkSession, root: str) -> DataFrame:
     return A.explode_reactions(ChatModel(spark, root).all_conv_messages)
 

@@ -24,14 +24,18 @@ from pyspark.sql.utils import AnalysisException
 
 from parley.operators import activity as A
 from parley.operators import conversations as C
+from parley.operators import downloads as D
 from parley.operators import ingest as I
 from parley.operators import linking as L
 from parley.operators import sentiment as S
 from parley.plans import analytics as AN
 from parley.plans.core import report
 from parley.plans.model import ChatModel
+from parley import schemas
 from parley.session import work_dir
 from parley.sources import exports as X
+from parley.sources.folders import read_folders
+from parley.sources.tables import read_table
 from parley.sources.zipped import parse_zips
 
 log = logging.getLogger("parley")
@@ -144,6 +148,37 @@ def ingest_exports(spark: SparkSession, root: str, out: str | None = None) -> Da
     return read_latest(spark, out, "messages")
 
 
+def load_export_folders(spark: SparkSession, archives: DataFrame, tables: str | None = None, out: str | None = None) -> DataFrame:
+    """Whole loading job: read the export folders of ``archives`` and write the tables that all other jobs read.
+
+    ``archives`` has the columns of ``schemas.ARCHIVES``.  The run folder holds ``archives.parquet``,
+    ``thread_files.parquet`` and ``export_messages.parquet``; with ``tables``, a folder that has them, also
+    copies of the link sheet, lexicon and name scores.  ``loaded_folder`` gives its path, which other jobs
+    take as their ``root``.  Files without valid JSON and roots that do not exist are reported, and the
+    job goes on.  Returns one row per message with its raw values and numbers of attachments.
+    """
+    out = out or default_out(spark, "folders", "")
+    files, messages, broken, missing = read_folders(spark, archives)
+    report("export roots that do not exist", missing)
+    report("thread files without valid JSON", broken)
+    kept = {"archives": archives.select(*schemas.ARCHIVES.names), "thread_files": files, "export_messages": messages}
+    if tables:
+        kept |= {name: read_table(spark, tables, name) for name in ("link_overrides", "lexicon", "name_scores")}
+    _run_job(spark, out, {f"{name}.parquet": lambda p, df=df: _write(df, p) for name, df in kept.items()})
+    written = read_latest(spark, out, "export_messages.parquet", schemas.EXPORT_MESSAGES)
+    return written.select(
+        "owner_id", "file_path", "msg_seq", "sender_name", "timestamp_ms", "content", "type", "is_unsent",
+        *[F.array_size(c).alias(c) for c in ("photos", "videos", "audio_files", "files", "gifs")],
+        F.col("share.link").alias("share_link"), "share.share_text", F.col("sticker.uri").alias("sticker_path"),
+        "call_duration", "missed",
+    )
+
+
+def loaded_folder(spark: SparkSession, out: str) -> str:
+    """The folder of the tables that ``load_export_folders`` last wrote to ``out``."""
+    return f"{out}/runs/{latest_run(spark, out, ['export_messages.parquet'])}"
+
+
 def ingest_zip_exports(spark: SparkSession, root: str) -> DataFrame:
     """Messages of every zipped download in the ``zip_exports`` table that was not also extracted.
 
@@ -157,6 +192,19 @@ def ingest_zip_exports(spark: SparkSession, root: str) -> DataFrame:
     return messages.join(zips.select("zip_path", "owner_id"), "zip_path").select("owner_id", *[c for c in messages.columns if c != "owner_id"])
 
 
+def merge_downloads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Whole merging job: unite each archive's zipped downloads with its extracted files.
+
+    Messages that were deleted before the latest download are kept from earlier ones; messages that
+    several downloads hold count once.
+    """
+    out = out or default_out(spark, "merged", root)
+    zipped = D.zipped_messages(ingest_zip_exports(spark, root))
+    merged = D.merge_downloads(ChatModel(spark, root).messages, zipped)
+    _run_job(spark, out, {"merged_messages": lambda p: _write(merged, p)})
+    return read_latest(spark, out, "merged_messages")
+
+
 def link_threads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Whole linking job; writes and returns the thread-to-conversation table."""
     out = out or default_out(spark, "links", root)

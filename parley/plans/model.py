@@ -8,6 +8,7 @@ checkpoint folder on first use.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,9 @@ from parley.sources import exports as X
 from parley.session import cut
 from parley.sources.tables import ExportTables, input_state
 
+# Files that a filter on the scan of the messages names at most.
+NAMED_FILES = 1000
+
 
 class ChatModel:
     """The cleaned tables of one input folder, built lazily from the six input tables.
@@ -56,6 +60,22 @@ class ChatModel:
     def forget(cls, spark: SparkSession, root: str) -> None:
         cls._models.pop((spark.sparkContext.applicationId, root), None)
 
+    def only(self, thread_links: DataFrame) -> "ChatModel":
+        """A model of the given conversations alone: it reads no messages but those of their files.
+
+        ``thread_links`` are rows of this model's table.  A few files are named in the scan's filter, so
+        that row groups of other files are skipped; a longer list works as a join.
+        """
+        one = object.__new__(ChatModel)
+        one._init(self.spark, self.root)
+        one.thread_links = cut(thread_links)
+        one.located = cut(self.located.join(one.thread_links.select(*X.THREAD_KEY), X.THREAD_KEY, "left_semi"))
+        one.meta = self.meta.join(one.thread_links.select(*X.THREAD_KEY), X.THREAD_KEY, "left_semi")
+        files = [r.file_path for r in one.located.select("file_path").limit(NAMED_FILES + 1).collect()]
+        if len(files) <= NAMED_FILES:
+            one.t = replace(one.t, export_messages=one.t.export_messages.where(F.col("file_path").isin(files)))
+        return one
+
     # ---- sources -------------------------------------------------------------------
     @cached_property
     def located(self) -> DataFrame:

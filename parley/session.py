@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -41,3 +42,14 @@ def cut(df: DataFrame) -> DataFrame:
     out = kept.checkpoint(eager=True)
     kept.unpersist()
     return out
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder in the work folder and read it back.
+
+    For large tables that several later steps read: columns can be pruned, and a lost executor
+    reads the files again.
+    """
+    path = f"{work_dir(df.sparkSession).rstrip('/')}/parley-store-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -49,8 +49,8 @@ def _entries(path: str, content: bytes) -> Iterator[list[tuple]]:
         file = f"{base}/{name}"
         try:
             doc = json.loads(archive.read(name).decode("utf-8"))
-            if not isinstance(doc, dict):
-                raise ValueError("no JSON object")
+            if not isinstance(doc, dict) or not isinstance(doc.get("messages") or [], list):
+                raise ValueError("no JSON object with a list of messages")
             yield [(path, file, seq, json.dumps(msg), None) for seq, msg in enumerate(doc.get("messages") or [])]
         except _DAMAGE as e:
             yield [(path, file, None, None, f"{type(e).__name__}: {e}")]

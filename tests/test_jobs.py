@@ -132,7 +132,7 @@ def test_rows_that_arrive_before_their_file_is_listed_are_kept(spark, scratch):
     root = f"{scratch}/tables"
     os.mkdir(root)
     for name in schemas.TABLES:
-        shutil.copy(f"{data_dir('sf0.001')}/{name}.parquet", root)
+        shutil.copyfile(f"{data_dir('sf0.001')}/{name}.parquet", f"{root}/{name}.parquet")
     files = parquet.read_table(f"{root}/thread_files.parquet")
     parquet.write_table(files.slice(20), f"{root}/thread_files.parquet")
     early = incremental.incremental_ingest(spark, root, out=f"{scratch}/out").count()
