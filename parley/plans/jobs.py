@@ -2,26 +2,16 @@
 per-conversation report folders.
 
 Outputs go under an ``out`` folder; by default a folder inside the session's shared work
-folder (``spark.checkpoint.dir``) keyed by the input folder and parameters.  Every run
-writes a new folder ``<out>/runs/<run>/`` and nothing is ever deleted: only after all of a
-run's tables are written is the run recorded in the append-only ``<out>/manifest``, and
-readers take the latest recorded run.  A rerun after a stop therefore replaces the partial
-output (which no reader ever sees) instead of adding to it, and never duplicates rows.
+folder (``spark.checkpoint.dir``) keyed by the input folder and parameters.  How runs are laid out
+there is described in ``parley.plans.runs``.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
-import logging
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
+from parley import schemas
 from parley.operators import activity as A
 from parley.operators import conversations as C
 from parley.operators import downloads as D
@@ -29,93 +19,20 @@ from parley.operators import ingest as I
 from parley.operators import linking as L
 from parley.operators import sentiment as S
 from parley.plans import analytics as AN
+from parley.plans import store
 from parley.plans.core import report
 from parley.plans.model import ChatModel
-from parley import schemas
-from parley.session import work_dir
+from parley.plans.runs import default_out, latest_run, read_latest
+from parley.plans.runs import run_job as _run_job
+from parley.plans.runs import write as _write
 from parley.sources import exports as X
 from parley.sources.folders import read_folders
 from parley.sources.tables import read_table
 from parley.sources.zipped import parse_zips
 
-log = logging.getLogger("parley")
-
 AFFECT_DEFAULTS = {"period_days": 7, "min_period_char": 500, "min_periods": 5, "min_msgs": 100, "exclude_txt": True}
 
 
-def default_out(spark: SparkSession, job: str, root: str, **params) -> str:
-    key = hashlib.sha256(json.dumps([root, params], sort_keys=True, default=str).encode()).hexdigest()[:16]
-    return f"{work_dir(spark).rstrip('/')}/parley-out/{job}/{key}"
-
-
-def _write(df: DataFrame, path: str, *partition_by: str, sort: list[str] | None = None,
-           spread: list[str] | None = None) -> None:
-    """Write ``df`` to the new folder ``path``; with ``partition_by`` one sub-folder per value.
-
-    Rows are shuffled by the folder columns plus ``spread``, so one owner holding a large
-    share of the rows is written by many tasks rather than one.
-    """
-    w = df
-    if partition_by:
-        w = w.repartition(*partition_by, *(spread or []))
-    if sort:
-        w = w.sortWithinPartitions(*sort)
-    writer = w.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def new_run() -> str:
-    return time.strftime("%Y%m%d%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
-
-
-def publish(spark: SparkSession, out: str, run: str, tables, params: dict | None = None) -> None:
-    """Record a finished run's tables in the append-only manifest."""
-    text = json.dumps(params or {}, sort_keys=True)
-    rows = [(run, t, text, time.time()) for t in sorted(tables)]
-    spark.createDataFrame(rows, "run string, table string, params string, written double").coalesce(1).write.mode(
-        "append"
-    ).parquet(f"{out}/manifest")
-
-
-def _manifest(spark: SparkSession, out: str) -> list[dict]:
-    try:
-        return [r.asDict() for r in spark.read.parquet(f"{out}/manifest").collect()]
-    except AnalysisException:
-        return []
-
-
-def latest_run(spark: SparkSession, out: str, needed) -> str | None:
-    """The latest recorded run of ``out`` that holds every table in ``needed``, or None."""
-    runs: dict[str, set] = {}
-    for e in _manifest(spark, out):
-        runs.setdefault(e["run"], set()).add(e["table"])
-    complete = sorted(r for r, tables in runs.items() if set(needed) <= tables)
-    return complete[-1] if complete else None
-
-
-def read_latest(spark: SparkSession, out: str, table: str, schema: StructType | None = None) -> DataFrame:
-    """The table as written by the latest recorded run of ``out``.
-
-    Tables with one folder per value need their ``schema``: folder names carry no types.
-    """
-    run = latest_run(spark, out, [table])
-    if run is None:
-        raise FileNotFoundError(f"no finished run of {table} under {out}")
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(f"{out}/runs/{run}/{table}")
-
-
-def _run_job(spark: SparkSession, out: str, tables: dict, params: dict | None = None) -> str:
-    """Write each (name -> writer(path)) into a new run folder, then publish the run."""
-    run = new_run()
-    for name, write in tables.items():
-        write(f"{out}/runs/{run}/{name}")
-    publish(spark, out, run, tables, params)
-    return run
-
-
 # ---- ingest -----------------------------------------------------------------------------
 
 def _sibling(path: str, table: str) -> str:
@@ -240,36 +157,72 @@ def build_conversations(spark: SparkSession, root: str, out: str | None = None)
 
 # ---- refresh ----------------------------------------------------------------------------
 
-def _params_key(params: dict) -> str:
-    return hashlib.sha256(json.dumps(params, sort_keys=True).encode()).hexdigest()[:12]
+def _store_writers(sets: list[dict]):
+    """Writers of the stored tables, with one affect table for each set of parameters."""
+
+    def writers(m: ChatModel) -> dict:
+        found = _ingest_writers(m)
+        found["conversations"] = lambda p: _write(m.conversations, p)
+        for params in sets:
+            found[f"affect/{store.params_key(params)}"] = lambda p, params=params: _write(AN.affect_table(m, **params), p)
+        return found
+
+    return writers
 
 
 def refresh_tables(spark: SparkSession, root: str, refresh: bool = False, out: str | None = None, **affect_params) -> DataFrame:
     """Reuse the stored message, conversation and affect tables when complete; rebuild otherwise.
 
-    Returns the conversation table (owner_id, convo_id, convo_name, msg_count, is_group).
+    Erased archives stay out.  Returns the conversation table (owner_id, convo_id, convo_name, msg_count,
+    is_group).
     """
     params = {**AFFECT_DEFAULTS, **affect_params}
-    pkey = _params_key(params)
     out = out or default_out(spark, "store", root)
-    needed = ["messages", "reactions", "threads", "conversations", f"affect/{pkey}"]
-    run = None if refresh else latest_run(spark, out, needed)
-    if run is None:
+    if refresh or not store.complete(spark, out, [*store.TABLES, f"affect/{store.params_key(params)}"]):
         ChatModel.forget(spark, root)
-        m = ChatModel(spark, root)
-        writers = _ingest_writers(m)
-        writers["conversations"] = lambda p: _write(m.conversations, p)
-        writers[f"affect/{pkey}"] = lambda p: _write(AN.affect_table(m, **params), p)
-        run = _run_job(spark, out, writers, params)
-    convos = spark.read.parquet(f"{out}/runs/{run}/conversations")
-    return convos.select(*C.CONVO_KEY, "convo_name", "msg_count", "is_group")
+        sets = [*[p for p in store.affect_sets(spark, out) if p != params], params]
+        store.build(spark, root, out, _store_writers(sets), {"affect": sets})
+    return store.stored_table(spark, out, "conversations").select(*C.CONVO_KEY, "convo_name", "msg_count", "is_group")
+
+
+def refresh_changed_archives(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Whole job after new exports: rebuild the stored tables of changed archives only.
+
+    The files of all other archives stay untouched; archives that left the inputs leave the tables.
+    Affect tables are kept for every set of parameters that is stored.  Returns for each archive with a
+    thread whether it was rebuilt, and its stored threads, messages and conversations.
+    """
+    out = out or default_out(spark, "store", root)
+    sets = store.affect_sets(spark, out) or [AFFECT_DEFAULTS]
+    found = store.refresh_changed(spark, root, out, _store_writers(sets), {"affect": sets})
+    found = found.join(ChatModel(spark, root).threads.select("owner_id").distinct(), "owner_id", "left_semi")
+    return store.counts(spark, out, found, ["threads", "messages", "conversations"])
+
+
+def erase_archive(spark: SparkSession, root: str, owner_ids: DataFrame, out: str | None = None, outputs: list[str] | None = None) -> DataFrame:
+    """Whole job on an owner's request: remove their archive from the stored tables and written reports.
+
+    ``owner_ids`` has the column owner_id; ``outputs`` lists the output folders of other jobs, by default those
+    that the jobs of this module use for ``root``.  The inputs are left alone, and later refreshes skip
+    the archive.  Older files are never read again, but stay until someone deletes the folders reported.
+    Returns the rows that each other archive has in the stored tables.
+    """
+    out = out or default_out(spark, "store", root)
+    if outputs is None:
+        outputs = [default_out(spark, job, root) for job in ("ingest", "merged", "links", "quarantine", "conversations", "affect", "reports")]
+        outputs += [default_out(spark, "distribution", root, fields=["pos", "neg", "compound"]), default_out(spark, "race", root, top_n=8, steps=10, period_days=30)]
+    for folder in outputs:
+        store.erase_from_outputs(spark, folder, owner_ids)
+    store.erase(spark, out, owner_ids)
+    owners = store.stored_table(spark, out, "threads").select("owner_id").distinct()
+    return store.counts(spark, out, owners, store.THREAD_COUNTS)
 
 
 def build_affect_table(spark: SparkSession, root: str, out: str | None = None, **affect_params) -> DataFrame:
     """Whole sentiment job: score every eligible document and write the affect table of these parameters."""
     params = {**AFFECT_DEFAULTS, **affect_params}
     out = out or default_out(spark, "affect", root)
-    table = f"affect/{_params_key(params)}"
+    table = f"affect/{store.params_key(params)}"
     _run_job(spark, out, {table: lambda p: _write(AN.affect_table(ChatModel(spark, root), **params), p)}, params)
     return read_latest(spark, out, table)
 

@@ -60,6 +60,13 @@ class ChatModel:
     def forget(cls, spark: SparkSession, root: str) -> None:
         cls._models.pop((spark.sparkContext.applicationId, root), None)
 
+    def of_owners(self, owners: DataFrame) -> "ChatModel":
+        """A model of the archives in ``owners`` (owner_id) alone."""
+        some = object.__new__(ChatModel)
+        some._init(self.spark, self.root)
+        some.t = replace(some.t, archives=cut(some.t.archives.join(owners, "owner_id", "left_semi")))
+        return some
+
     def only(self, thread_links: DataFrame) -> "ChatModel":
         """A model of the given conversations alone: it reads no messages but those of their files.
 
