@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parley import schemas
 from parley.operators import activity as A
 from parley.operators import comparison as K
 from parley.operators import conversations as C
 from parley.operators import sentiment as S
 from parley.operators import timeseries as TS
+from parley.operators import valence as V
 from parley.plans import core
 from parley.plans.model import ChatModel
 from parley.sources.exports import THREAD_KEY
@@ -210,6 +212,13 @@ def score_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return S.score_sentiment(_documents(m), m.t.lexicon).select(*S.DOC_KEY, "text_len", "neg", "neu", "pos", "compound")
 
 
+def sentiment_words(spark: SparkSession, root: str) -> DataFrame:
+    """The valued words and phrases of every sentiment document, with the value that they add to it."""
+    m = ChatModel(spark, root)
+    rules = spark.read.schema(schemas.SENTIMENT_RULES).parquet(f"{root.rstrip('/')}/sentiment_rules.parquet")
+    return V.valued_phrases(_documents(m), S.DOC_KEY, m.t.lexicon, rules)
+
+
 def attach_conversation(spark: SparkSession, root: str) -> DataFrame:
     m = ChatModel(spark, root)
     kept = S.sentiment_eligibility(_documents(m), m.owners)

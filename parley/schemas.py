@@ -87,6 +87,9 @@ LEXICON = StructType([StructField("token", StringType()), StructField("valence",
 
 NAME_SCORES = StructType([StructField("name", StringType()), StructField("pgf", DoubleType())])
 
+# Phrases beside the lexicon; only jobs that name them read this table.
+SENTIMENT_RULES = StructType([StructField("phrase", StringType()), StructField("rule", StringType()), StructField("weight", DoubleType())])
+
 TABLES = {
     "archives": ARCHIVES,
     "thread_files": THREAD_FILES,
