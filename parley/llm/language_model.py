@@ -6,7 +6,7 @@ are learned by expectation-maximisation on held-out counts: each training token
 own occurrence had been deleted from the counts.
 
 Counts cover the whole corpus and are never held in one place.  Texts are stored in blocks.  Each
-block asks for the counts of its distinct words and pairs, as sorted hashes dealt over many
+block asks for the counts of its distinct words, then of its pairs, as sorted hashes dealt over many
 buckets; each bucket adds up what all blocks have and answers in the order it was asked.  So a
 frequent word costs one entry for each block, and the texts themselves are never shuffled.
 """
@@ -61,9 +61,10 @@ class Tokens:
         self.single = self.token & ~np.uint64(1)
         self.pair = mix(self.before * np.uint64(0x9E3779B97F4A7C15) + self.token) | np.uint64(1)
 
-    def asked(self) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct hashes in order, and for each word and then each pair its place among them."""
-        return np.unique(np.concatenate([self.single, self.pair]), return_inverse=True)
+    def asked(self, block: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """First for words, then for pairs: number of the request, distinct hashes in order, and each one's place."""
+        for kind, wanted in enumerate((self.single, self.pair)):
+            yield 2 * block + kind, *np.unique(wanted, return_inverse=True)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,12 +120,13 @@ def _counts(path: str, block: int, tokens: Tokens) -> tuple[np.ndarray, np.ndarr
     """Training counts of each token, of the token before it, and of the two together."""
     from pyarrow import fs, parquet
 
-    store, base = fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", f"{path}/block={block}"))
-    files = [f.path for f in store.get_file_info(fs.FileSelector(base)) if f.base_name.startswith("part-")]
-    found = pa.concat_tables([parquet.ParquetFile(store.open_input_file(f)).read() for f in files]).sort_by("bucket")
-    counts = np.concatenate([np.frombuffer(x.as_py(), "<i8") for x in found.column("counts")])
-    _, at = tokens.asked()
-    single, pair = np.split(counts[at], 2)
+    answers = []
+    for request, _, at in tokens.asked(block):
+        store, base = fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", f"{path}/block={request}"))
+        files = [f.path for f in store.get_file_info(fs.FileSelector(base)) if f.base_name.startswith("part-")]
+        found = pa.concat_tables([parquet.ParquetFile(store.open_input_file(f)).read() for f in files]).sort_by("bucket")
+        answers.append(np.concatenate([np.frombuffer(x.as_py(), "<i8") for x in found.column("counts")])[at])
+    single, pair = answers
     before = np.empty_like(single)
     before[1:] = single[:-1]
     # A text's beginning is seen as often as its end.
@@ -181,15 +183,15 @@ def score_texts(docs: DataFrame, held_out, key: str = "doc_id", text: str = "tex
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, _, held, texts in _each(batches):
             tokens = Tokens(texts)
-            hashes, at = tokens.asked()
-            learn = np.tile(~held[tokens.text], 2)
-            own = np.bincount(at[learn], minlength=len(hashes)).astype("<u4")
-            bucket = _bucket_of(hashes, buckets)
-            cut = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
-            some = np.flatnonzero(np.diff(cut))
-            short = np.ascontiguousarray(hashes).view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
-            data = [[short[cut[b] : cut[b + 1]].tobytes() for b in some], [own[cut[b] : cut[b + 1]].tobytes() for b in some]]
-            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array([block] * len(some), pa.int64()), *(pa.array(d, pa.binary()) for d in data)], names=["bucket", "block", "hashes", "counts"])
+            learn = ~held[tokens.text]
+            for request, hashes, at in tokens.asked(block):
+                own = np.bincount(at[learn], minlength=len(hashes)).astype("<u4")
+                bucket = _bucket_of(hashes, buckets)
+                cut = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
+                some = np.flatnonzero(np.diff(cut))
+                short = np.ascontiguousarray(hashes).view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
+                data = [[short[cut[b] : cut[b + 1]].tobytes() for b in some], [own[cut[b] : cut[b + 1]].tobytes() for b in some]]
+                yield pa.RecordBatch.from_arrays([pa.array(some), pa.array([request] * len(some), pa.int64()), *(pa.array(d, pa.binary()) for d in data)], names=["bucket", "block", "hashes", "counts"])
 
     asked = blocks.mapInArrow(ask, "bucket long, block long, hashes binary, counts binary")
     answers = asked.groupBy("bucket").applyInArrow(_answer, "block long, bucket long, counts binary")
