@@ -27,7 +27,8 @@ from parley.llm.arrays import Texts, mix, slices
 from parley.llm.groups import stored
 from parley.session import work_dir
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
+HASHED_AT_ONCE = 1 << 19
 BUCKET_BYTES = 12 << 20
 HASH_BYTES = 6
 CONTEXT_BUCKETS = 24
@@ -42,7 +43,7 @@ class Tokens:
     def __init__(self, texts: pa.Array):
         # Hashing takes many times the size of the texts, so only some are hashed at once.
         sizes, words = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-        for part in slices(pa.RecordBatch.from_arrays([texts], names=["text"]), "text"):
+        for part in slices(pa.RecordBatch.from_arrays([texts], names=["text"]), "text", HASHED_AT_ONCE):
             some = Texts(part.column("text"), lower=True)
             sizes.append(some.n_words)
             words.append(some.words())
