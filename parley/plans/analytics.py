@@ -1,5 +1,8 @@
 """Activity, volume-over-time, sentiment and comparison jobs over one input folder.
 
+Comparisons take the ``settings`` of ``affect_table``: length of the periods, least characters, periods
+and messages.
+
 Each public function takes (spark, root) plus optional parameters with the defaults of
 the analysis and returns a DataFrame.  Per-thread partial aggregates of the message table
 are mapped to conversations through the small thread map, so the large table is scanned
@@ -115,12 +118,12 @@ def top_by_message_count(spark: SparkSession, root: str, n: int = 100, no_groupc
     return A.top_by_message_count(ChatModel(spark, root).conversations, n, no_groupchats)
 
 
-def rank_by_char_ratio(spark: SparkSession, root: str, desc: bool = True, n: int = 100) -> DataFrame:
-    return A.rank_by_char_ratio(char_ratio(spark, root), desc, n)
+def rank_by_char_ratio(spark: SparkSession, root: str, desc: bool = True, n: int = 100, no_groupchats: bool = True, min_msgs: int = 200) -> DataFrame:
+    return A.rank_by_char_ratio(char_ratio(spark, root, no_groupchats, min_msgs), desc, n)
 
 
-def char_ratio_extremes(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    return A.char_ratio_extremes(char_ratio(spark, root), k)
+def char_ratio_extremes(spark: SparkSession, root: str, k: int = 20, no_groupchats: bool = True, min_msgs: int = 200) -> DataFrame:
+    return A.char_ratio_extremes(char_ratio(spark, root, no_groupchats, min_msgs), k)
 
 
 def busiest_conversations_report(spark: SparkSession, root: str) -> DataFrame:
@@ -161,30 +164,30 @@ def period_volume(spark: SparkSession, root: str, period_days: int = 14, start=N
     return _period_volume(ChatModel(spark, root), period_days, start, end, min_msgs)
 
 
-def _matrix(m: ChatModel, period_days: int) -> DataFrame:
-    return TS.period_matrix(_period_volume(m, period_days), C.display_labels(m.named))
+def _matrix(m: ChatModel, period_days: int, start=None, end=None) -> DataFrame:
+    return TS.period_matrix(_period_volume(m, period_days, start, end), C.display_labels(m.named))
 
 
-def period_matrix(spark: SparkSession, root: str, period_days: int = 14) -> DataFrame:
-    return _matrix(ChatModel(spark, root), period_days)
+def period_matrix(spark: SparkSession, root: str, period_days: int = 14, start=None, end=None) -> DataFrame:
+    return _matrix(ChatModel(spark, root), period_days, start, end)
 
 
-def period_leaderboard(spark: SparkSession, root: str, top_n: int = 8, period_days: int = 30) -> DataFrame:
-    return TS.period_leaderboard(_matrix(ChatModel(spark, root), period_days), top_n)
+def period_leaderboard(spark: SparkSession, root: str, top_n: int = 8, period_days: int = 30, start=None, end=None) -> DataFrame:
+    return TS.period_leaderboard(_matrix(ChatModel(spark, root), period_days, start, end), top_n)
 
 
-def period_concentration(spark: SparkSession, root: str, top_n: int = 8, period_days: int = 30) -> DataFrame:
-    matrix = _matrix(ChatModel(spark, root), period_days)
+def period_concentration(spark: SparkSession, root: str, top_n: int = 8, period_days: int = 30, start=None, end=None) -> DataFrame:
+    matrix = _matrix(ChatModel(spark, root), period_days, start, end)
     return TS.period_concentration(matrix, TS.period_leaderboard(matrix, top_n))
 
 
-def interpolate_periods(spark: SparkSession, root: str, steps: int = 10, period_days: int = 30) -> DataFrame:
-    return TS.interpolate_periods(_matrix(ChatModel(spark, root), period_days), steps)
+def interpolate_periods(spark: SparkSession, root: str, steps: int = 10, period_days: int = 30, start=None, end=None) -> DataFrame:
+    return TS.interpolate_periods(_matrix(ChatModel(spark, root), period_days, start, end), steps)
 
 
-def volume_race_frames(spark: SparkSession, root: str, top_n: int = 8, steps: int = 10, period_days: int = 30) -> DataFrame:
+def volume_race_frames(spark: SparkSession, root: str, top_n: int = 8, steps: int = 10, period_days: int = 30, start=None, end=None) -> DataFrame:
     m = ChatModel(spark, root)
-    frames = TS.interpolate_periods(_matrix(m, period_days), steps)
+    frames = TS.interpolate_periods(_matrix(m, period_days, start, end), steps)
     return TS.volume_race_frames(frames, C.display_labels(m.named), top_n)
 
 
@@ -249,30 +252,30 @@ def split_owner_others(spark: SparkSession, root: str, no_groupchats: bool = Tru
     return S.split_owner_others(kept, m.owners, no_groupchats, drop_excluded).select(*S.DOC_KEY, "side")
 
 
-def weighted_sentiment(spark: SparkSession, root: str, filter_user: bool = True, no_groupchats: bool = True) -> DataFrame:
+def weighted_sentiment(spark: SparkSession, root: str, filter_user: bool = True, no_groupchats: bool = True, **settings) -> DataFrame:
     m = ChatModel(spark, root)
-    return S.weighted_sentiment(S.owner_filtered(affect_table(m), m.owners, filter_user, no_groupchats))
+    return S.weighted_sentiment(S.owner_filtered(affect_table(m, **settings), m.owners, filter_user, no_groupchats))
 
 
-def ks_statistic(spark: SparkSession, root: str, filter_user: bool = True, no_groupchats: bool = True) -> DataFrame:
+def ks_statistic(spark: SparkSession, root: str, filter_user: bool = True, no_groupchats: bool = True, **settings) -> DataFrame:
     m = ChatModel(spark, root)
-    return K.ks_statistic(S.owner_filtered(affect_table(m), m.owners, filter_user, no_groupchats))
+    return K.ks_statistic(S.owner_filtered(affect_table(m, **settings), m.owners, filter_user, no_groupchats))
 
 
-def ks_p_value(spark: SparkSession, root: str) -> DataFrame:
-    return K.ks_p_value(ks_statistic(spark, root))
+def ks_p_value(spark: SparkSession, root: str, **settings) -> DataFrame:
+    return K.ks_p_value(ks_statistic(spark, root, **settings))
 
 
-def compare_affect(spark: SparkSession, root: str, filter_user: bool = True, no_groupchats: bool = True) -> DataFrame:
+def compare_affect(spark: SparkSession, root: str, filter_user: bool = True, no_groupchats: bool = True, **settings) -> DataFrame:
     m = ChatModel(spark, root)
-    rows = S.owner_filtered(affect_table(m), m.owners, filter_user, no_groupchats)
+    rows = S.owner_filtered(affect_table(m, **settings), m.owners, filter_user, no_groupchats)
     stats = K.ks_statistic(rows)
     return K.compare_affect(S.weighted_sentiment(rows), stats, K.ks_p_value(stats), m.named)
 
 
-def sentiment_quadrant(spark: SparkSession, root: str) -> DataFrame:
+def sentiment_quadrant(spark: SparkSession, root: str, **settings) -> DataFrame:
     m = ChatModel(spark, root)
-    return S.sentiment_quadrant(affect_table(m), m.owners)
+    return S.sentiment_quadrant(affect_table(m, **settings), m.owners)
 
 
 def label_cohort(spark: SparkSession, root: str, chosen: DataFrame) -> DataFrame:
@@ -286,10 +289,10 @@ def sentiment_density(spark: SparkSession, root: str, chosen: DataFrame, fields=
     return K.sentiment_density(S.label_cohort(affect_table(m), m.owners, chosen), fields)
 
 
-def sentiment_distribution(spark: SparkSession, root: str, fields=K.DENSITY_FIELDS) -> DataFrame:
+def sentiment_distribution(spark: SparkSession, root: str, fields=K.DENSITY_FIELDS, **settings) -> DataFrame:
     """Density curves of every comparable conversation against the rest, with its cleaned name."""
     m = ChatModel(spark, root)
-    sided = S.with_side(affect_table(m).where(~F.col("exclude_convo")), m.owners)
+    sided = S.with_side(affect_table(m, **settings).where(~F.col("exclude_convo")), m.owners)
     curves = K.distribution_report(sided, fields)
     return curves.join(m.conversations.select(*C.CONVO_KEY, "cleaned_name"), C.CONVO_KEY).select(
         *C.CONVO_KEY, "cleaned_name", "side", "cohort", "field", "point", "x", "density"

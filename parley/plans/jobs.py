@@ -267,20 +267,22 @@ def write_conversation_reports(spark: SparkSession, root: str, out: str | None =
     return read_latest(spark, out, "hourly", hourly.schema).select(*C.CONVO_KEY, "cleaned_name", "sender_name", "hour", "msg_count")
 
 
-def sentiment_distribution_report(spark: SparkSession, root: str, fields=("pos", "neg", "compound"), out: str | None = None) -> DataFrame:
+def sentiment_distribution_report(spark: SparkSession, root: str, fields=("pos", "neg", "compound"), out: str | None = None, **settings) -> DataFrame:
     """Density curves of every comparable conversation, written under one folder per owner and cleaned name."""
-    out = out or default_out(spark, "distribution", root, fields=list(fields))
-    curves = AN.sentiment_distribution(spark, root, fields)
+    out = out or default_out(spark, "distribution", root, fields=list(fields), **settings)
+    curves = AN.sentiment_distribution(spark, root, fields, **settings)
     _run_job(spark, out, {"curves": lambda p: _write(curves, p, "owner_id", "cleaned_name")})
     return read_latest(spark, out, "curves", curves.schema).select(
         *C.CONVO_KEY, "cleaned_name", "side", "cohort", "field", "point", "x", "density"
     )
 
 
-def volume_race_frames(spark: SparkSession, root: str, top_n: int = 8, steps: int = 10, period_days: int = 30, out: str | None = None) -> DataFrame:
-    """Racing-bar frames per owner, written partitioned by owner."""
-    out = out or default_out(spark, "race", root, top_n=top_n, steps=steps, period_days=period_days)
-    frames = AN.volume_race_frames(spark, root, top_n, steps, period_days)
+def volume_race_frames(spark: SparkSession, root: str, top_n: int = 8, steps: int = 10, period_days: int = 30,
+                       out: str | None = None, start=None, end=None) -> DataFrame:
+    """Racing-bar frames per owner, written partitioned by owner; ``start`` and ``end`` bound the local time."""
+    bounds = {k: v for k, v in (("start", start), ("end", end)) if v is not None}
+    out = out or default_out(spark, "race", root, top_n=top_n, steps=steps, period_days=period_days, **bounds)
+    frames = AN.volume_race_frames(spark, root, top_n, steps, period_days, **bounds)
     _run_job(spark, out, {
         "frames": lambda p: _write(frames, p, "owner_id", sort=["owner_id", "frame_time", "rank"], spread=["convo_id"])
     })
