@@ -34,7 +34,7 @@ HASH_BYTES = 6
 CONTEXT_BUCKETS = 24
 ROUNDS = 60
 _BEGIN, _END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
-_BLOCKS = "block long, keys array<long>, held array<boolean>, texts array<string>"
+_BLOCKS = "block long, size long, rows binary"
 
 
 class Tokens:
@@ -69,13 +69,18 @@ class Tokens:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gather rows into blocks of bounded size; one longer text is a block of its own."""
+    """Gather rows into compressed blocks of bounded size; one longer text is a block of its own.
+
+    Spark then moves a block as a few MB of bytes and never unpacks its texts itself.
+    """
     held, size, number = [], 0, TaskContext.get().partitionId() << 32
 
     def block() -> pa.RecordBatch:
-        rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-        lists = [pa.ListArray.from_arrays(pa.array([0, rows.num_rows], pa.int32()), c) for c in rows.columns]
-        return pa.RecordBatch.from_arrays([pa.array([number]), *lists], names=["block", "keys", "held", "texts"])
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            for part in held:
+                out.write_batch(part)
+        return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([size]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["block", "size", "rows"])
 
     for batch in batches:
         for at in range(0, batch.num_rows, 100):
@@ -91,9 +96,9 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, np.ndarray, pa.Array]]:
     for batch in batches:
-        for k in range(batch.num_rows):
-            row = [batch.column(c)[k] for c in ("block", "keys", "held", "texts")]
-            yield row[0].as_py(), row[1].values, row[2].values.to_numpy(zero_copy_only=False), row[3].values
+        for block, packed in zip(batch.column("block").to_pylist(), batch.column("rows"), strict=True):
+            rows = pa.ipc.open_stream(packed.as_buffer()).read_all().combine_chunks().to_batches()[0]
+            yield block, rows.column("key"), rows.column("held").to_numpy(zero_copy_only=False), rows.column("text")
 
 
 def _bucket_of(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -177,7 +182,7 @@ def score_texts(docs: DataFrame, held_out, key: str = "doc_id", text: str = "tex
     spark = docs.sparkSession
     rows = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(held_out, F.lit(False)).alias("held"), F.col(text).cast("string").alias("text"))
     blocks = stored(rows.mapInArrow(_pack, _BLOCKS))
-    size = blocks.select(F.sum(F.aggregate("texts", F.lit(0).cast("long"), lambda n, t: n + F.coalesce(F.octet_length(t), F.lit(0))))).first()[0] or 0
+    size = blocks.agg(F.sum("size")).first()[0] or 0
     buckets = int(size) // BUCKET_BYTES + 1
     path = f"{work_dir(spark).rstrip('/')}/counts-{uuid.uuid4().hex}"
 
@@ -197,7 +202,7 @@ def score_texts(docs: DataFrame, held_out, key: str = "doc_id", text: str = "tex
     asked = blocks.mapInArrow(ask, "bucket long, block long, hashes binary, counts binary")
     answers = asked.groupBy("bucket").applyInArrow(_answer, "block long, bucket long, counts binary")
     answers.repartition("block").write.partitionBy("block").parquet(path)
-    if not size and not blocks.head(1):
+    if not blocks.head(1):
         return spark.createDataFrame([], f"{key} long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     summary = [np.frombuffer(r.counts, "<i8") for r in spark.read.parquet(f"{path}/block=-1").select("counts").toLocalIterator()]
     total, distinct = (int(x) for x in np.sum(summary, axis=0))
