@@ -4,7 +4,7 @@ Two sets link when their Jaccard similarity reaches a threshold.  For sets of si
 bounds how many shingles can differ, say k.  The shingle domain is dealt into more than k parts by
 hash, so at least one part is the same in both sets; the hash of a part's shingles is a signature,
 and similar sets share one.  Sizes are cut into bands, each with its own k; a set signs for its own
-band and the next, so any two sets of linkable sizes meet.  Pairs that share a signature are then
+band, and for the next if a linked set can be that large, so any two sets of linkable sizes meet.  Pairs that share a signature are then
 compared exactly.
 """
 
@@ -22,13 +22,15 @@ from parley.llm.arrays import SLICE_BYTES, Texts, mix, shingles, slices
 from parley.llm.groups import linked, stored
 
 SKETCH_WORDS = 4
+# Wide bands allow for more differences than small sets have; narrow ones make more sets sign twice.
+BAND_PERCENT = 140
 
 
 def size_bands(percent: int) -> tuple[np.ndarray, np.ndarray]:
     """First size of each band, and how many elements two linked sets of the band can differ in."""
     low, starts, differ = 1, [], []
     while low < 1 << 40:
-        high = low * 100 // percent
+        high = max(low * 100 // percent, low * BAND_PERCENT // 100)
         starts.append(low)
         differ.append(int(2 * high * Fraction(100 - percent, 100 + percent)))
         low = high + 1
@@ -74,14 +76,15 @@ def _describe(texts: Texts, size: int) -> dict[str, pa.Array]:
     }
 
 
-def _sign(texts: Texts, size: int, bands: tuple[np.ndarray, np.ndarray]) -> pa.Array:
-    """Signatures of each text's set, for its own size band and the next."""
+def _sign(texts: Texts, size: int, bands: tuple[np.ndarray, np.ndarray], percent: int) -> pa.Array:
+    """Signatures of each text's set, for its own size band and for the next if a linked set can be in it."""
     doc, found = shingle_sets(texts, size)
     sizes = np.bincount(doc, minlength=texts.n)
     spread = mix(found)
     own = np.searchsorted(bands[0], np.maximum(sizes, 1), "right") - 1
+    reaches = sizes * 100 // percent >= bands[0][own + 1]
     owners, signs = [], []
-    for band in (own, own + 1):
+    for band, signing in ((own, sizes > 0), (own + 1, reaches)):
         differ = bands[1][band]
         spare = np.where(differ > 0, 1 + differ // 16, 0)
         parts = differ + 1 + spare
@@ -91,7 +94,7 @@ def _sign(texts: Texts, size: int, bands: tuple[np.ndarray, np.ndarray]) -> pa.A
         owner = np.repeat(np.arange(texts.n), parts)
         # With at most ``spare`` empty parts, a part that is the same in both sets has elements.
         empty = np.bincount(owner[n == 0], minlength=texts.n)
-        use = ((n > 0) | (empty > spare)[owner]) & (sizes > 0)[owner]
+        use = ((n > 0) | (empty > spare)[owner]) & signing[owner]
         place = (np.arange(start[-1]) - start[owner] + (band[owner] << 40)).astype(np.uint64)
         signs.append(mix(_sums(at, found, start[-1]) ^ mix(place + np.uint64(1)))[use])
         owners.append(owner[use])
@@ -132,7 +135,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                yield pa.RecordBatch.from_pydict({"id": part.column("id"), "signs": _sign(Texts(part.column("text"), lower=True), size, bands)})
+                yield pa.RecordBatch.from_pydict({"id": part.column("id"), "signs": _sign(Texts(part.column("text"), lower=True), size, bands, percent)})
 
     def check(pairs: DataFrame, ids: DataFrame) -> DataFrame:
         nonlocal texts
@@ -159,8 +162,10 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     texts = None
     sets = stored(rows.mapInArrow(describe, "id long, n_shingles long, set_key long, sketch array<long>"))
     # Equal sets are one item from here on.
-    same = sets.filter("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("id").alias("first"))
-    signed = rows.mapInArrow(sign, "id long, signs array<long>").join(same.select(F.col("first").alias("id")), "id", "left_semi")
+    same = sets.filter("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    # Copies are fewer than sets, so this side of the join is the small one; stored, its size is known to the planner.
+    copies = stored(sets.join(same.filter("n > 1"), ["set_key", "n_shingles"]).filter("id <> first").select("id"))
+    signed = rows.mapInArrow(sign, "id long, signs array<long>").join(copies, "id", "left_anti")
     traits = sets.select("id", F.struct(F.col("n_shingles").alias("n"), "sketch").alias("trait"))
     groups = linked(signed.select(F.explode("signs").alias("bucket"), "id"), traits, may_link, check)
     named = same.join(groups.withColumnRenamed("id", "first"), "first", "left").select("set_key", "n_shingles", F.coalesce("component", "first").alias("component"))
