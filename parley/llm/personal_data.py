@@ -3,14 +3,15 @@
 The patterns (email, ip, card, phone) label a bounded sample of the corpus itself.  From those
 labels, some rewritten into forms that the patterns miss, a character-level bidirectional LSTM with
 a CRF on top is trained in numpy.  Texts are read as overlapping windows; each window is decoded by
-itself, and every character takes its tag from the window in whose middle it lies, which gives one
-sequence of tags for the whole text.
+itself, and every character takes its tag from the window in whose middle it lies.  Characters tagged
+in a row are one span, whose kind most of them decide within the rules for its digits.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +24,11 @@ from parley.llm.arrays import slices
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STEP = 64, 32
 HIDDEN = 16
-SAMPLE_DOCS, SAMPLE_WINDOWS = 4000, 1600
-EPOCHS, BATCH, RATE = 10, 160, 0.02
+SAMPLE_DOCS, SAMPLE_WINDOWS = 4000, 3200
+# Training ends after so many steps, or once the loss on held-out windows has not fallen for PATIENCE looks at it.
+STEPS, BATCH, RATE = 400, 64, 0.02
+LOOK_EVERY, PATIENCE = 25, 5
+VARIANTS = 8
 MIN_DIGITS = 7
 TAGS = 1 + 2 * len(KINDS)  # 0: outside; 1 + 2k: first character of kind k; 2 + 2k: a later one
 CODES = 100
@@ -92,6 +96,12 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
+def _total(x: np.ndarray, axis: int) -> np.ndarray:
+    """Logarithm of the sum of exponentials."""
+    top = x.max(axis=axis, keepdims=True)
+    return np.log(np.exp(x - top).sum(axis=axis)) + top.squeeze(axis)
+
+
 class Tagger:
     """Bidirectional LSTM over character codes with CRF transitions between tags."""
 
@@ -145,13 +155,12 @@ class Tagger:
         both = np.concatenate([runs["f"][0], runs["b"][0]], axis=2)
         scores, move = both @ self.p["out"] + self.p["bias"], self.p["move"]
         ahead, behind = np.empty_like(scores), np.zeros_like(scores)
-        total = lambda v, axis: np.log(np.exp(v - v.max(axis=axis, keepdims=True)).sum(axis=axis)) + v.max(axis=axis)
         ahead[0] = scores[0]
         for t in range(1, length):
-            ahead[t] = total(ahead[t - 1][:, :, None] + move, 1) + scores[t]
+            ahead[t] = _total(ahead[t - 1][:, :, None] + move, 1) + scores[t]
         for t in range(length - 2, -1, -1):
-            behind[t] = total(move + (scores[t + 1] + behind[t + 1])[:, None, :], 2)
-        whole = total(ahead[-1], 1)
+            behind[t] = _total(move + (scores[t + 1] + behind[t + 1])[:, None, :], 2)
+        whole = _total(ahead[-1], 1)
         off = np.exp(ahead + behind - whole[:, None])
         pairs = np.exp(ahead[:-1, :, :, None] + move + (scores + behind)[1:, :, None, :] - whole[:, None, None]).sum(axis=(0, 1))
         np.subtract.at(pairs, (y[:, :-1], y[:, 1:]), 1)
@@ -172,18 +181,43 @@ class Tagger:
             out[f"in_{side}"], out[f"own_{side}"] = into, d_own
         return out
 
+    def loss(self, x: np.ndarray, y: np.ndarray) -> float:
+        """Mean negative log-likelihood of tags ``y``."""
+        scores, move = self.scores(x), self.p["move"]
+        windows = np.arange(len(x))
+        ahead, own = scores[0], scores[0][windows, y[:, 0]]
+        for t in range(1, x.shape[1]):
+            ahead = _total(ahead[:, :, None] + move, 1) + scores[t]
+            own = own + move[y[:, t - 1], y[:, t]] + scores[t][windows, y[:, t]]
+        return float((_total(ahead, 1) - own).mean())
+
     def train(self, x: np.ndarray, y: np.ndarray, seed: int = 7) -> Tagger:
-        """Adam over shuffled batches."""
-        rng, step = np.random.default_rng(seed), 0
+        """Adam over batches in which every kind, and windows without any, come up equally often.
+
+        A tenth of the windows is held out; the weights with the lowest loss on them are kept.
+        """
+        rng = np.random.default_rng(seed)
+        order = rng.permutation(len(x))
+        held, rest = order[: len(x) // 10], order[len(x) // 10 :]
+        kind = (y.max(axis=1) + 1) // 2
+        chance = 1 / np.bincount(kind[rest], minlength=1 + len(KINDS))[kind[rest]]
         mean, square = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
-        for _ in range(EPOCHS):
-            for rows in np.array_split(rng.permutation(len(x)), -(-len(x) // BATCH)):
-                step += 1
-                for k, g in self.slopes(x[rows], y[rows]).items():
-                    g = np.clip(g, -1, 1)
-                    mean[k] = 0.9 * mean[k] + 0.1 * g
-                    square[k] = 0.99 * square[k] + 0.01 * g * g
-                    self.p[k] -= (RATE * mean[k] / (1 - 0.9**step) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
+        best, kept, since = np.inf, self.p, 0
+        for step in range(1, STEPS + 1):
+            rows = rng.choice(rest, BATCH, p=chance / chance.sum())
+            rate = RATE * (1 - 0.9 * step / STEPS)
+            for k, g in self.slopes(x[rows], y[rows]).items():
+                g = np.clip(g, -1, 1)
+                mean[k] = 0.9 * mean[k] + 0.1 * g
+                square[k] = 0.99 * square[k] + 0.01 * g * g
+                self.p[k] = self.p[k] - (rate * mean[k] / (1 - 0.9**step) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
+            if len(held) and step % LOOK_EVERY == 0:
+                now = self.loss(x[held], y[held])
+                best, kept, since = (now, dict(self.p), 0) if now < best else (best, kept, since + 1)
+                if since == PATIENCE:
+                    break
+        if len(held):
+            self.p = kept
         return self
 
 
@@ -201,39 +235,57 @@ def _windows(text: str) -> tuple[np.ndarray, np.ndarray]:
     return starts, padded[np.minimum(starts[:, None] + np.arange(WINDOW), len(padded) - 1)]
 
 
-def _variant(text: str, spans: list[Span], pick: int) -> tuple[str, list[Span]]:
-    """The same personal data in a form that the patterns miss, for every second example."""
-    if pick % 2 == 0 or len(spans) != 1:
-        return text, spans
-    kind, start, end = spans[0]
+# How people also write them; the patterns find none of these forms.  A sign joins groups of so many digits.
+_AT = (" @ ", "(@)", "[@]", " @", "@ ")
+_SIGNS = {"ip": (" . ", ". ", ", ", ",", "-", " "), "card": (".", "/", "  ", " - ", "_"), "phone": (" ", ".", "-", "/", "")}
+_GROUPS = {"card": ((4, 4, 4, 4), (4, 6, 5), (4, 4, 4, 4, 3)), "phone": ((3, 3, 4), (2, 2, 2, 2, 2), (4, 6), (3, 4, 4), (5, 3, 3))}
+
+
+def _variant(text: str, span: Span, pick: int) -> tuple[str, list[Span]]:
+    """The same personal data in a form that the patterns miss."""
+    kind, start, end = span
     old = text[start:end]
-    new = {"email": old.replace("@", " @ "), "ip": old.replace(".", " . "), "card": old, "phone": re.sub(r"^\+[0-9]+ ?", "", old)}[kind]
-    if kind == "card" and old.isdigit():
-        new = ".".join(old[k : k + 4] for k in range(0, len(old), 4))
+    if kind == "email":
+        new = old.replace("@", _AT[pick % len(_AT)])
+    else:
+        pick, choice = divmod(pick, len(_SIGNS[kind]))
+        sign, groups = _SIGNS[kind][choice], old.split(".")
+        if kind != "ip":
+            digits, sizes = re.sub("[^0-9]", "", old) * 2, _GROUPS[kind][pick % len(_GROUPS[kind])]
+            groups = [digits[sum(sizes[:k]) : sum(sizes[: k + 1])] for k in range(len(sizes))]
+            if kind == "phone" and pick % 2:
+                groups[0] = f"({groups[0]})" + " " * (sign != " ")
+        new = sign.join(groups)
     return text[:start] + new + text[end:], [(kind, start, start + len(new))]
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows around found spans, and some around other digits, with their tags."""
+    """Windows around found spans, as they are and in other forms, and some around other digits, with their tags."""
     for batch in batches:
         found = []
         for text in batch.column("text").to_pylist():
             spans = pattern_spans(text)
             places = [s for _, s, _ in spans] + [m.start() for m in list(re.finditer(r"[0-9]{4}", text))[:3]]
             for place in places:
-                low = max(0, place - int(hashlib.sha256(f"{place}{len(text)}".encode()).hexdigest(), 16) % (WINDOW // 2))
-                part = text[low : low + 2 * WINDOW]
-                inside = pattern_spans(part) if part else []
-                part, inside = _variant(part, inside, place + len(text))
-                x = np.append(codes(part), np.zeros(WINDOW, np.int64))[:WINDOW]
-                found.append((x.tolist(), tags(len(part) + WINDOW, inside)[:WINDOW].tolist()))
+                pick = int(hashlib.sha256(f"{place}{len(text)}".encode()).hexdigest(), 16)
+                part = text[max(0, place - WINDOW) : place + 2 * WINDOW]
+                inside = pattern_spans(part)
+                forms = [(part, inside)]
+                if len(inside) == 1:
+                    forms += [_variant(part, inside[0], pick // WINDOW + k) for k in range(VARIANTS)]
+                for k, (form, marked) in enumerate(forms):
+                    # The place may lie anywhere in the window, also just before it, as when whole texts are read.
+                    low = max(0, min(place, WINDOW) - (pick + 23 * k) % WINDOW + WINDOW // 8)
+                    row = slice(low, low + WINDOW)
+                    x = np.append(codes(form), np.zeros(2 * WINDOW, np.int64))[row]
+                    found.append((x.tolist(), tags(len(form) + 2 * WINDOW, marked)[row].tolist()))
         yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.list_(pa.int64())) for k in (0, 1)], names=["x", "y"])
 
 
 def learn(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Tagger | None:
     """Train a tagger on spans that the patterns find in a sample of about 4,000 rows.
 
-    At most 1,600 windows are used.  None if the sample has no span.
+    At most 3,200 windows are used.  None if the sample has no span.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     every = max(1, docs.count() // SAMPLE_DOCS)
@@ -260,16 +312,19 @@ def model_spans(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
             for k in range(0 if start == 0 else edge, min(WINDOW - edge, len(text) - start)):
                 if row[k]:
                     line[start + k] = row[k]
-        spans, at = [], -2
+        runs: list[list[int]] = []
         for place in sorted(line):
-            kind = KINDS[(line[place] - 1) // 2]
-            if place == at + 1 and spans[-1][0] == kind and line[place] % 2 == 0:
-                spans[-1][2] = place + 1
-            else:
-                spans.append([kind, place, place + 1])
-            at = place
-        whole = [(kind, *_snapped(text, start, end)) for kind, start, end in spans]
-        out.append(_apart([s for s in whole if _plausible(s[0], text[s[1] : s[2]])]))
+            if not runs or place != runs[-1][-1] + 1:
+                runs.append([])
+            runs[-1].append(place)
+        spans = []
+        for run in runs:
+            # Windows may cut a span and name its kind differently: most characters decide, if that kind's rules agree.
+            start, end = _snapped(text, run[0], run[-1] + 1)
+            votes = Counter((line[place] - 1) // 2 for place in run)
+            kinds = sorted(range(len(KINDS)), key=lambda k: (-votes[k], k))
+            spans += [(KINDS[k], start, end) for k in kinds if _plausible(KINDS[k], text[start:end])][:1]
+        out.append(_apart(spans))
     return out
 
 
