@@ -49,18 +49,18 @@ class Tokens:
             words.append(some.words())
         self.n = np.concatenate(sizes) + 1
         ends = np.cumsum(self.n) - 1
-        self.token = np.full(int(self.n.sum()), _END)
-        inner = np.ones(len(self.token), bool)
+        token = np.full(int(self.n.sum()), _END)
+        inner = np.ones(len(token), bool)
         inner[ends] = False
-        self.token[inner] = np.concatenate(words)
-        self.before = np.empty_like(self.token)
-        self.before[1:] = self.token[:-1]
-        self.before[ends - self.n + 1] = _BEGIN
+        token[inner] = np.concatenate(words)
         self.first = ends - self.n + 1
-        self.text = np.repeat(np.arange(len(self.n)), self.n)
+        before = np.empty_like(token)
+        before[1:] = token[:-1]
+        before[self.first] = _BEGIN
+        self.text = np.repeat(np.arange(len(self.n), dtype=np.int32), self.n)
         # The lowest bit tells words (0) from pairs (1).
-        self.single = self.token & ~np.uint64(1)
-        self.pair = mix(self.before * np.uint64(0x9E3779B97F4A7C15) + self.token) | np.uint64(1)
+        self.single = token & ~np.uint64(1)
+        self.pair = mix(before * np.uint64(0x9E3779B97F4A7C15) + token) | np.uint64(1)
 
     def asked(self, block: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """First for words, then for pairs: number of the request, distinct hashes in order, and each one's place."""
