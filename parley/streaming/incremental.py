@@ -65,7 +65,7 @@ def _committed(spark: SparkSession, out: str, data: DataFrame) -> DataFrame:
 def _clean_batch(batch: DataFrame, archives: DataFrame) -> DataFrame:
     """Clean rows of a batch; threads follow from the file paths, as rows can arrive before their file is listed."""
     located = X.locate_files(archives, batch.select("file_path", "owner_id").distinct())
-    return I.clean_messages(X.scan_messages(batch, located), archives)
+    return I.clean_messages(batch, located, archives)
 
 
 def incremental_ingest(
