@@ -68,3 +68,10 @@ def test_summary_keeps_every_frequent_key():
 def test_no_texts(spark):
     docs = spark.createDataFrame([], "lang string, text string")
     assert collocations(docs).count() == 0
+
+
+def test_texts_are_stored_as_compressed_bytes(spark):
+    texts = spark.createDataFrame([("en", "the same few words again and again " * 200)] * 50, "lang string, text string").coalesce(1)
+    blocks = texts.mapInArrow(phrases._pack, "block long, bytes long, rows binary")
+    stored, held = blocks.selectExpr("sum(length(rows))", "sum(bytes)").first()
+    assert stored < held / 10
