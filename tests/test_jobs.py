@@ -176,3 +176,13 @@ def test_a_damaged_file_does_not_hide_the_others(spark):
     messages, problems = parse_zips(spark.createDataFrame([("/d/a.zip", bytes(data))], "path string, content binary"))
     assert {r.file_path[-14:] for r in messages.collect()} == {"message_2.json"}
     assert [r.file_path[-14:] for r in problems.collect()] == ["message_1.json"]
+
+
+def test_names_too_long_for_a_folder_are_written_and_read_back(spark, scratch):
+    # Made-up conversation names: 250 characters, some of which take three in a path, and two that differ at the end only.
+    names = ["Ann", "x" * 249 + "a", "x" * 249 + "b", "'" * 100, "y" * 242]
+    rows = spark.createDataFrame([(1, n, k) for k, n in enumerate(names)], "owner_id long, cleaned_name string, n int")
+    jobs._run_job(spark, scratch, {"t": lambda p: jobs._write_by_name(rows, p)})
+    assert _rows(jobs._read_by_name(spark, scratch, "t", rows)) == _rows(rows)
+    folders = os.listdir(f"{scratch}/runs/{jobs.latest_run(spark, scratch, ['t'])}/t/owner_id=1")
+    assert len(folders) == 5 and {"cleaned_name=Ann", "cleaned_name=" + "y" * 242} <= set(folders)
