@@ -10,7 +10,7 @@ from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from parley import schemas
-from parley.operators import activity
+from parley.operators import activity, comparison
 from parley.plans import core, jobs
 from parley.sources.zipped import parse_zips, read_zip_exports
 from parley.streaming import incremental
@@ -186,3 +186,10 @@ def test_names_too_long_for_a_folder_are_written_and_read_back(spark, scratch):
     assert _rows(jobs._read_by_name(spark, scratch, "t", rows)) == _rows(rows)
     folders = os.listdir(f"{scratch}/runs/{jobs.latest_run(spark, scratch, ['t'])}/t/owner_id=1")
     assert len(folders) == 5 and {"cleaned_name=Ann", "cleaned_name=" + "y" * 242} <= set(folders)
+
+
+def test_curves_become_points_where_they_are_written(spark, scratch):
+    rows = spark.createDataFrame([(1, "c", "Ann", 0.0, 199.0, [0.5] * 200)], "owner_id long, convo_id string, cleaned_name string, first double, last double, density array<double>")
+    jobs._run_job(spark, scratch, {"t": lambda p: jobs._write_by_name(rows, p, expand=comparison.points)})
+    got = jobs._read_by_name(spark, scratch, "t", comparison.points(rows))
+    assert sorted((r.cleaned_name, r.point, r.x, r.density) for r in got.collect()) == [("Ann", k, float(k), 0.5) for k in range(200)]
